@@ -376,3 +376,48 @@ RIDE_EVENTS_OBSERVED_SQL = f"""
 SELECT count(*) AS rides_seen, count(*) FILTER (WHERE ride_id % 2 = 0) AS even_rides FROM ({_VALID_RIDES})
 """
 RANGE_SUM_SQL = "SELECT (sum(i))::BIGINT AS total FROM range(1, (SELECT count(*) FROM ride_feed) + 1) t(i)"
+
+
+def publish_feed(feed: DataFrame, max_count: int = -1, partitions: int = 8) -> DataFrame:
+    """Ride lines shaped as topic records (long key, text value), first ``max_count`` by msg_id.
+
+    ``max_count`` = -1 publishes every line, 0 is rejected before anything is
+    written. Each record names its topic partition from its key and rows are
+    sorted by msg_id within each partition, so message order holds per
+    partition without funnelling the feed through one task.
+    """
+    if max_count == 0:
+        raise ValueError("max_count must be -1 (all lines) or positive")
+    rows = feed.select("msg_id", "send_nanos", "line")
+    if max_count > 0:
+        rows = rows.orderBy("msg_id").limit(max_count)
+    records = rows.select(
+        "msg_id",
+        F.col("send_nanos").alias("key"),
+        F.col("line").alias("value"),
+        F.pmod(F.xxhash64(F.col("send_nanos")), F.lit(partitions)).cast("int").alias("partition"),
+    )
+    return records.repartition(partitions, "partition").sortWithinPartitions("msg_id")
+
+
+def ride_feed_publish(
+    spark: SparkSession, folder: str, max_count: int = -1, topic_dir: str | None = None
+) -> DataFrame:
+    """Publish ride lines to a folder-backed topic and read the records back.
+
+    With the Kafka connector available, write ``publish_feed`` through
+    ``streaming.sinks.kafka_records`` with ``format('kafka')`` instead.
+    """
+    from lakelens.session import shared_dir
+
+    out = topic_dir or shared_dir(spark, "ride_feed_topic")
+    records = publish_feed(_feed(spark, folder), max_count)
+    records.drop("msg_id").write.mode("overwrite").partitionBy("partition").parquet(out)
+    return spark.read.parquet(out).select(F.col("key").cast("long"), "value")
+
+RIDE_FEED_PUBLISH_SQL = "SELECT send_nanos AS key, line AS value FROM ride_feed"
+RIDE_COUNTS_TO_TEXT_FILES_SQL = f"""
+SELECT epoch_ms(date_trunc('second', received_at)) AS batch_millis, driver_id, count(*) AS events
+FROM ({_VALID_RIDES}) GROUP BY ALL
+"""
+STREAM_APP_LAUNCHER_SQL = RIDE_DRIVER_COUNTS_SQL

@@ -162,9 +162,8 @@ def long_enough(df: DataFrame, column: str = "line", min_chars: int = 3) -> Data
 
 def hourly_status_counts(lines: DataFrame) -> DataFrame:
     """Hits per status per tumbling UTC hour of event time."""
-    parsed = with_event_time(access_log_table(lines, on_error="drop")).where(
-        F.col("event_time").isNotNull()
-    )
+    fields = with_log_fields(lines.select("line")).where(F.col("matched"))
+    parsed = with_event_time(fields).where(F.col("event_time").isNotNull())
     return (
         parsed.groupBy("status", F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("hits"))
@@ -347,3 +346,18 @@ WITH r AS (
 )
 SELECT to_timestamp(end_sec) AS window_end, url, hits, rank::INTEGER AS rank FROM k WHERE rank <= 10
 """
+
+
+def values_plus_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids plus one, computed a partition at a time, with a named even-value metric.
+
+    The metric ``even_seen`` is attached with ``observe`` under the name
+    'values_plus_one' and reported to Spark listeners when the job ends.
+    """
+    from lakelens.operators.user_code import add_one_by_partition
+
+    values = add_one_by_partition(_lines(spark, folder), "line_id", "value")
+    return values.observe(
+        "values_plus_one", F.count_if(F.pmod(F.col("value"), F.lit(2)) == 0).alias("even_seen")
+    )
+VALUES_PLUS_ONE_SQL = "SELECT line_id + 1 AS value FROM access_lines"
