@@ -238,3 +238,4 @@ CAR_BRAND_KEYWORDS_CONTAINS_SQL = """
 SELECT * FROM cars
 WHERE contains(name, 'kemura') OR contains(name, 'brenner-kraus') OR contains(name, 'hollister')
 """
+TABLE_FROM_ROWS_SQL = "SELECT * FROM cars"

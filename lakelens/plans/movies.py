@@ -382,3 +382,36 @@ WITH t AS (
 )
 SELECT title, (generate_subscripts(w, 1))::INTEGER AS pos, unnest(w) AS word FROM t
 """
+_RELEASE_PARTS = """
+SELECT title, release_date,
+       regexp_full_match(coalesce(release_date, ''),
+         '[0-9]{1,2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec|[0-9]{1,2})-([0-9]{2}|[0-9]{4})') AS shaped,
+       string_split(release_date, '-') AS p
+FROM movies
+"""
+MOVIE_RELEASE_DATE_CLEAN_SQL = f"""
+WITH s AS ({_RELEASE_PARTS}),
+n AS (
+  SELECT title, release_date, shaped,
+         TRY_CAST(p[1] AS INTEGER) AS d,
+         CASE WHEN shaped THEN coalesce(
+           CASE p[2] WHEN 'Jan' THEN 1 WHEN 'Feb' THEN 2 WHEN 'Mar' THEN 3 WHEN 'Apr' THEN 4
+                     WHEN 'May' THEN 5 WHEN 'Jun' THEN 6 WHEN 'Jul' THEN 7 WHEN 'Aug' THEN 8
+                     WHEN 'Sep' THEN 9 WHEN 'Oct' THEN 10 WHEN 'Nov' THEN 11 WHEN 'Dec' THEN 12 END,
+           TRY_CAST(p[2] AS INTEGER)) END AS m,
+         CASE WHEN length(p[3]) = 4 THEN TRY_CAST(p[3] AS INTEGER)
+              WHEN TRY_CAST(p[3] AS INTEGER) >= 24 THEN TRY_CAST(p[3] AS INTEGER) + 1900
+              ELSE TRY_CAST(p[3] AS INTEGER) + 2000 END AS y
+  FROM s
+)
+SELECT title, release_date,
+       CASE WHEN shaped AND m BETWEEN 1 AND 12
+            THEN try_strptime(printf('%04d-%02d-%02d', y, m, d), '%Y-%m-%d')::DATE END AS actual_release
+FROM n
+"""
+RELEASE_DATES_USER_FUNCTION_SQL = MOVIE_RELEASE_DATE_CLEAN_SQL
+MOVIE_RELEASE_AGE_SQL = f"""
+SELECT title, actual_release, DATE '2024-01-01' AS today, TIMESTAMP '2024-01-01 00:00:00' AS now,
+       date_diff('day', actual_release, DATE '2024-01-01') / 365.0 AS movie_age
+FROM ({MOVIE_RELEASE_DATE_CLEAN_SQL})
+"""
