@@ -65,15 +65,17 @@ def pearson(df: DataFrame, a: str, b: str, nulls: str = "zero", alias: str = "co
         rows = df
     else:
         rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    # corr() divides by zero on a constant column under ANSI mode, so the
+    # coefficient is assembled from its parts with a null-safe division.
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.var_samp(x).alias("vx"),
-        F.var_samp(y).alias("vy"),
-        F.corr(x, y).alias("r"),
+        F.covar_samp(x, y).alias("cov"),
+        F.stddev_samp(x).alias("sx"),
+        F.stddev_samp(y).alias("sy"),
     )
-    r = F.col("r")
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
     guarded = (
-        F.when((F.col("n") < 2) | (F.col("vx") == 0) | (F.col("vy") == 0), F.lit(None))
+        F.when((F.col("n") < 2) | (F.col("sx") == 0) | (F.col("sy") == 0), F.lit(None))
         .when(F.isnan(r), F.lit(None))
         .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     )
