@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions import dates, text
 from lakelens.operators import aggregates
+from lakelens.session import cut_lineage
 from lakelens.tables import read_table
 
 # Combined log format: optional IPv4 host, client, user, [date], "request",
@@ -185,10 +186,18 @@ def sliding_top_urls(
     """The ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second.
 
     A line at time t belongs to the windows [e - window, e) with
-    floor(t) < e <= floor(t) + window. Counting per (second, url) first and
-    fanning those counts out to the windows they fall in does the same work as
-    assigning every line to its windows, on far fewer rows. Ranking runs per
-    window end, so no single task sees more than one window's URLs.
+    floor(t) < e <= floor(t) + window. The plan:
+
+    1. count lines per (second, url): one row per busy second and URL;
+    2. number the distinct URLs in binary order, so the heavy steps carry
+       longs instead of URLs that can run to thousands of characters, and the
+       tie-break on URL becomes a tie-break on the number;
+    3. fan every count out to the windows it falls in and shuffle once by
+       window end: the sum per (window end, url) and the ranking both run on
+       that one partitioning. (A map-side partial sum is skipped on purpose:
+       fanned-out keys are nearly all distinct, and measured, the partial
+       hash aggregate cost more than twice the whole rest of the query.)
+    4. rank per window end, keep k, and attach the URL text back.
     """
     reqs = with_log_fields(lines.select(time_col, "line")).select(
         F.col(time_col).alias("t"),
@@ -199,19 +208,21 @@ def sliding_top_urls(
     per_second = reqs.groupBy(
         F.floor(F.unix_micros(F.col("t")) / F.lit(1_000_000)).alias("sec"), "url"
     ).agg(F.count(F.lit(1)).alias("c"))
-    fanned = per_second.select(
+    url_ids = cut_lineage(
+        per_second.select("url").distinct().orderBy("url").withColumn("uid", F.monotonically_increasing_id())
+    )
+    keyed = per_second.join(url_ids, "url").select("sec", "uid", "c")
+    fanned = keyed.select(
         F.explode(F.sequence(F.col("sec") + 1, F.col("sec") + window_seconds)).alias("end_sec"),
-        "url",
+        "uid",
         "c",
-    )
-    hits = fanned.groupBy("end_sec", "url").agg(F.sum("c").alias("hits"))
+    ).repartition("end_sec")
+    hits = fanned.groupBy("end_sec", "uid").agg(F.sum("c").alias("hits"))
     ranked = hits.withColumn(
         "rank",
-        F.row_number().over(
-            Window.partitionBy("end_sec").orderBy(F.col("hits").desc(), F.col("url").asc())
-        ),
+        F.row_number().over(Window.partitionBy("end_sec").orderBy(F.col("hits").desc(), F.col("uid").asc())),
     ).where(F.col("rank") <= k)
-    return ranked.select(
+    return ranked.join(url_ids, "uid").select(
         F.timestamp_seconds(F.col("end_sec")).alias("window_end"),
         "url",
         "hits",
@@ -360,4 +371,6 @@ def values_plus_one(spark: SparkSession, folder: str) -> DataFrame:
     return values.observe(
         "values_plus_one", F.count_if(F.pmod(F.col("value"), F.lit(2)) == 0).alias("even_seen")
     )
+
+
 VALUES_PLUS_ONE_SQL = "SELECT line_id + 1 AS value FROM access_lines"
