@@ -421,3 +421,13 @@ SELECT epoch_ms(date_trunc('second', received_at)) AS batch_millis, driver_id, c
 FROM ({_VALID_RIDES}) GROUP BY ALL
 """
 STREAM_APP_LAUNCHER_SQL = RIDE_DRIVER_COUNTS_SQL
+
+
+def ride_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed messages whose line fails validation, with msg_id and the raw line."""
+    return invalid_ride_lines(_feed(spark, folder))
+
+
+RIDE_FEED_QUARANTINE_SQL = f"""
+SELECT msg_id, line FROM ride_feed WHERE msg_id NOT IN (SELECT msg_id FROM ({_VALID_RIDES}))
+"""

@@ -374,3 +374,11 @@ def values_plus_one(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VALUES_PLUS_ONE_SQL = "SELECT line_id + 1 AS value FROM access_lines"
+
+
+def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines that do not fit the combined format, with their line_id."""
+    return unmatched_lines(_lines(spark, folder))
+
+
+ACCESS_LOG_QUARANTINE_SQL = f"SELECT line_id, line FROM ({_PARSED_CHECK}) WHERE NOT matched"
