@@ -132,3 +132,23 @@ def sketch_distinct(df: DataFrame, column: str, group: str, lg_config_k: int) ->
         F.hll_sketch_estimate(F.hll_union_agg(F.col("sketch"), True)).alias("estimate"),
         F.count(F.col("value")).alias("exact"),
     )
+
+
+def sketch_distinct_many(df: DataFrame, column: str, group: str, lg_config_ks) -> DataFrame:
+    """``sketch_distinct`` for several sketch sizes in one pass; one row per size (``lg``)."""
+    lgs = list(lg_config_ks)
+    sketches = df.groupBy(group).agg(
+        *[F.hll_sketch_agg(F.col(column), lg).alias(f"s{lg}") for lg in lgs]
+    ).select(*[f"s{lg}" for lg in lgs], F.lit(None).cast("string").alias("value"))
+    values = (
+        df.where(F.col(column).isNotNull())
+        .select(F.col(column).cast("string").alias("value"))
+        .distinct()
+        .select(*[F.lit(None).cast("binary").alias(f"s{lg}") for lg in lgs], "value")
+    )
+    merged = sketches.unionByName(values).agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.col(f"s{lg}"), True)).alias(f"e{lg}") for lg in lgs],
+        F.count(F.col("value")).alias("exact"),
+    )
+    rows = F.array(*[F.struct(F.lit(lg).alias("lg"), F.col(f"e{lg}").alias("estimate")) for lg in lgs])
+    return merged.select(F.inline(rows), "exact")

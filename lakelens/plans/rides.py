@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakelens.functions.geo import great_circle_distance
 from lakelens.functions.text import piece
 from lakelens.operators import user_code
-from lakelens.tables import read_table
+from lakelens.tables import read_table, spread_for_cpu
 
 RIDE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 _TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -85,14 +85,17 @@ def parse_ride_lines(feed: DataFrame) -> DataFrame:
         "taxi_id": _integer(piece(p, 10), "bigint"),
         "driver_id": _integer(piece(p, 11), "bigint"),
     }
-    valid = (F.size(p) == 11) & cols["tag"].isin("START", "END")
-    for k, c in cols.items():
+    typed = split.select(*keep, F.size(p).alias("_n"), *[c.alias(k) for k, c in cols.items()])
+    # The checks read the typed columns of the projection above, so every
+    # piece is parsed once however many tests look at it.
+    valid = (F.col("_n") == 11) & F.col("tag").isin("START", "END")
+    for k in cols:
         if k != "tag":
-            valid = valid & c.isNotNull()
-    return split.select(
+            valid = valid & F.col(k).isNotNull()
+    return typed.select(
         *keep,
-        *[c.alias(k) for k, c in cols.items()],
-        (cols["tag"] == "START").alias("is_start"),
+        *cols,
+        (F.col("tag") == "START").alias("is_start"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
@@ -247,7 +250,7 @@ def range_total(spark: SparkSession, begin: int, end: int) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ride_feed")
+    return spread_for_cpu(read_table(spark, folder, "ride_feed"))
 
 
 def ride_event_table(spark: SparkSession, folder: str) -> DataFrame:

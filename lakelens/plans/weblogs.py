@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakelens.functions import dates, text
 from lakelens.operators import aggregates
 from lakelens.session import cut_lineage
-from lakelens.tables import read_table
+from lakelens.tables import read_table, spread_for_cpu
 
 # Combined log format: optional IPv4 host, client, user, [date], "request",
 # three-digit status, bytes, "referer", "agent"; single spaces, whole line.
@@ -164,14 +164,20 @@ def long_enough(df: DataFrame, column: str = "line", min_chars: int = 3) -> Data
 def hourly_status_counts(lines: DataFrame) -> DataFrame:
     """Hits per status per tumbling UTC hour of event time."""
     fields = with_log_fields(lines.select("line")).where(F.col("matched"))
-    parsed = with_event_time(fields).where(F.col("event_time").isNotNull())
+    parsed = with_event_time(fields)
+    # Tumbling hours aligned to UTC hours are exactly the truncated hour. Lines
+    # without an event time are dropped by counting only non-null times and
+    # removing the empty group afterwards: a filter on the parsed time would
+    # be pushed below the parse and repeat it.
+    hour = F.date_trunc("hour", F.col("event_time"))
     return (
-        parsed.groupBy("status", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("hits"))
+        parsed.groupBy("status", hour.alias("window_start"))
+        .agg(F.count(F.col("event_time")).alias("hits"))
+        .where(F.col("hits") > 0)
         .select(
             "status",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "hits",
         )
     )
@@ -230,15 +236,20 @@ def sliding_top_urls(
     )
 
 
-def distinct_hosts_sketch(lines: DataFrame, lg: int) -> DataFrame:
-    """Distinct client hosts from per-node HLL sketches merged, beside the exact count."""
+def distinct_hosts_sketch(lines: DataFrame, lgs=(4, 18)) -> DataFrame:
+    """Distinct client hosts from per-node HLL sketches merged, beside the exact count.
+
+    One row per sketch size ``lg``; the lines are parsed once for all sizes.
+    """
+    # Lines without a host keep a null ip, which the sketches and the exact
+    # count skip; filtering them out instead would repeat the parse below it.
     hosts = with_log_fields(lines.select("source_file", "line")).select(
         F.split(F.col("source_file"), "/").getItem(0).alias("node"),
-        F.when(F.col("matched"), F.col("ip")).alias("ip"),
-    ).where(F.col("ip").isNotNull() & (F.col("ip") != ""))
-    est = aggregates.sketch_distinct(hosts, "ip", "node", lg)
+        F.when(F.col("matched") & (F.col("ip") != ""), F.col("ip")).alias("ip"),
+    )
+    est = aggregates.sketch_distinct_many(hosts, "ip", "node", lgs)
     return est.select(
-        F.lit(lg).cast("int").alias("lg"),
+        F.col("lg").cast("int").alias("lg"),
         F.col("estimate").cast("long").alias("estimate"),
         F.col("exact").cast("long").alias("exact"),
         (F.abs(F.col("estimate") - F.col("exact")) / F.col("exact")).alias("rel_error"),
@@ -249,7 +260,7 @@ def distinct_hosts_sketch(lines: DataFrame, lg: int) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "access_lines")
+    return spread_for_cpu(read_table(spark, folder, "access_lines"))
 
 
 def access_log_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,12 +292,7 @@ def sliding_top_urls_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_visitors_sketch(spark: SparkSession, folder: str, lgs=(4, 18)) -> DataFrame:
-    lines = _lines(spark, folder)
-    out = None
-    for lg in lgs:
-        one = distinct_hosts_sketch(lines, lg)
-        out = one if out is None else out.unionByName(one)
-    return out
+    return distinct_hosts_sketch(_lines(spark, folder), lgs)
 
 
 def log_length_filter_job(spark: SparkSession, folder: str) -> DataFrame:
