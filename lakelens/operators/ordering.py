@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelens.session import cut_lineage
+
 
 def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
     """Global sort (range-partitioned, so it scales past one task)."""
@@ -28,7 +30,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], alias: str = "pos") -
     sorted_df = df.orderBy(*order).withColumn("__part", F.spark_partition_id()).withColumn(
         "__rid", F.monotonically_increasing_id()
     )
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = cut_lineage(sorted_df)
     counts = sorted_df.groupBy("__part").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__rid").alias("__first")
     )

@@ -64,18 +64,35 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     return current or None
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
 
-    The folder name ends in a random token, so concurrent or repeated runs never
-    write into each other's output. Fails when the session names no checkpoint
-    folder, because a machine-local folder would not be visible to executors.
+    On a cluster it must be set (``spark.checkpoint.dir``) to storage every
+    executor can reach; this raises when it is missing. A local-mode session,
+    where driver and executors share one machine, gets a fresh temporary
+    folder instead.
     """
     root = _checkpoint_root(spark)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
+    import tempfile
+
+    local_root = tempfile.mkdtemp(prefix="lakelens-")
+    spark.sparkContext.setCheckpointDir(local_root)
+    return spark.sparkContext.getCheckpointDir() or local_root
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the session's shared checkpoint folder.
+
+    The folder name ends in a random token, so concurrent or repeated runs never
+    write into each other's output.
+    """
+    root = checkpoint_root(spark)
     return "/".join([root.rstrip("/"), "lakelens", *parts, uuid.uuid4().hex])
 
 
@@ -85,4 +102,5 @@ def cut_lineage(df, eager: bool = True):
     Reliable checkpoints survive the loss of the executors that computed them,
     unlike cached or locally checkpointed blocks.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
