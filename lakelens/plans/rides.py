@@ -131,7 +131,9 @@ def ride_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
     extra = [c for c in ("received_at",) if c in feed.columns]
-    return _keep_valid(parsed, [*RIDE_COLUMNS, *extra])
+    # A plain text feed (such as gzip files of lines) has no message id.
+    columns = [c for c in RIDE_COLUMNS if c != "msg_id" or "msg_id" in feed.columns]
+    return _keep_valid(parsed, [*columns, *extra])
 
 
 def invalid_ride_lines(feed: DataFrame) -> DataFrame:

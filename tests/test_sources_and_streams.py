@@ -179,3 +179,42 @@ def test_length_filter_stream_uses_named_memory_table(spark, scratch_dir):
     q = jobs.length_filter_stream(stream, os.path.join(scratch_dir, "ck"), name, available_now=True)
     q.awaitTermination()
     assert sorted(r["line"] for r in spark.table(name).collect()) == ["abc", "héllo"]
+
+
+def test_sliding_stream_matches_batch_for_finalised_windows(spark, scratch_dir):
+    base = dt.datetime(2024, 1, 5, 10, 0, 0)
+    # Made-up arrivals spread over 40 minutes so the watermark finalises early windows.
+    rows = [
+        (i, base + dt.timedelta(seconds=i * 23), f'10.0.0.1 - - [05/Jan/2024:10:00:00 +0000] "GET /p{i % 4} HTTP/1.1" 200 1 "-" "a"')
+        for i in range(100)
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
+    folder = os.path.join(scratch_dir, "lines")
+    df.write.parquet(folder)
+    stream = spark.readStream.schema(df.schema).parquet(folder)
+    out = os.path.join(scratch_dir, "top")
+    jobs.sliding_top_urls_stream(stream, out, os.path.join(scratch_dir, "ck"), watermark="0 seconds").awaitTermination()
+    got = as_bag(spark.read.parquet(out).select("window_end", "url", "hits", "rank").collect())
+    assert got, "no window was finalised"
+    last = max(r[0] for r in got)
+    want = as_bag(r for r in weblogs.sliding_top_urls(df).collect() if r["window_end"] <= last)
+    assert got == want
+
+
+def test_gzip_text_ride_stream(spark, scratch_dir):
+    import gzip
+
+    folder = os.path.join(scratch_dir, "gz")
+    os.makedirs(folder)
+    # Made-up ride lines in a gzip file, the second one broken.
+    with gzip.open(os.path.join(folder, "rides.txt.gz"), "wt") as fh:
+        fh.write("41,START,2024-01-05 10:00:00,1970-01-01 00:00:00,-73.99,40.75,-73.97,40.78,2,900,17\n")
+        fh.write("42,BEGIN,2024-01-05 10:00:00,1970-01-01 00:00:00,-73.99,40.75,-73.97,40.78,2,900,17\n")
+    from lakelens.streaming import sources
+
+    lines = sources.watch_text(spark, folder).withColumnRenamed("value", "line")
+    name = f"gz_{uuid.uuid4().hex[:6]}"
+    q = sinks.start(rides.ride_events(lines), "memory", name, "append", os.path.join(scratch_dir, "ck"), available_now=True)
+    q.awaitTermination()
+    got = spark.table(name).collect()
+    assert [r["ride_id"] for r in got] == [41]
