@@ -188,23 +188,32 @@ def sliding_top_urls(
     time_col: str = "received_at",
     window_seconds: int = 300,
     k: int = 10,
+    block_seconds: int = 3600,
 ) -> DataFrame:
     """The ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second.
 
-    A line at time t belongs to the windows [e - window, e) with
-    floor(t) < e <= floor(t) + window. The plan:
-
-    1. count lines per (second, url): one row per busy second and URL;
-    2. number the distinct URLs in binary order, so the heavy steps carry
-       longs instead of URLs that can run to thousands of characters, and the
-       tie-break on URL becomes a tie-break on the number;
-    3. fan every count out to the windows it falls in and shuffle once by
-       window end: the sum per (window end, url) and the ranking both run on
-       that one partitioning. (A map-side partial sum is skipped on purpose:
-       fanned-out keys are nearly all distinct, and measured, the partial
-       hash aggregate cost more than twice the whole rest of the query.)
-    4. rank per window end, keep k, and attach the URL text back.
+    A line at second s belongs to the windows ending at e = s+1 .. s+window.
+    Rather than copying every count into each of its windows and summing the
+    copies, the plan tracks where a URL's count changes:
+
+    1. count lines per (second, url) and number the distinct URLs in binary
+       order, so the heavy steps carry longs (URLs can run to thousands of
+       characters) and the tie-break on URL becomes a tie-break on the number;
+    2. each count enters the windows at s+1 and leaves at s+window+1; these
+       change points are summed per (url, time block, instant) and a running
+       sum per (url, block) gives the URL's hits on each stretch of window ends
+       where it is constant. Blocks keep a busy URL spread over many tasks;
+       a count still inside the window when its block ends is carried into the
+       next block as an opening change point;
+    3. every stretch is expanded to its window ends - one row per (window end,
+       url) with hits, nothing left to sum - shuffled once by window end and
+       ranked there.
+
+    The work is proportional to the (window end, url) pairs with hits, which
+    for a URL seen every second is window-times smaller than copying counts.
     """
+    if window_seconds >= block_seconds:
+        raise ValueError("block_seconds must exceed window_seconds")
     reqs = with_log_fields(lines.select(time_col, "line")).select(
         F.col(time_col).alias("t"),
         F.when(F.col("matched"), request_url(F.col("request"), strict=True))
@@ -218,12 +227,39 @@ def sliding_top_urls(
         per_second.select("url").distinct().orderBy("url").withColumn("uid", F.monotonically_increasing_id())
     )
     keyed = per_second.join(url_ids, "url").select("sec", "uid", "c")
-    fanned = keyed.select(
-        F.explode(F.sequence(F.col("sec") + 1, F.col("sec") + window_seconds)).alias("end_sec"),
+
+    block = F.lit(block_seconds)
+    enter = F.col("sec") + 1
+    leave = F.col("sec") + window_seconds + 1
+    enter_block = F.floor(enter / block)
+    leave_block = F.floor(leave / block)
+    change = F.explode(
+        F.array(
+            F.struct(enter_block.alias("blk"), enter.alias("at"), F.col("c").alias("d")),
+            F.struct(leave_block.alias("blk"), leave.alias("at"), (-F.col("c")).alias("d")),
+            F.when(
+                leave_block != enter_block,
+                F.struct(leave_block.alias("blk"), (leave_block * block).alias("at"), F.col("c").alias("d")),
+            ),
+        )
+    )
+    changes = (
+        keyed.select("uid", change.alias("ev"))
+        .where(F.col("ev").isNotNull())
+        .select("uid", "ev.blk", "ev.at", "ev.d")
+        .groupBy("uid", "blk", "at")
+        .agg(F.sum("d").alias("d"))
+    )
+    along = Window.partitionBy("uid", "blk").orderBy("at")
+    stretches = changes.select(
         "uid",
-        "c",
+        F.col("at").alias("start"),
+        F.coalesce(F.lead("at").over(along), (F.col("blk") + 1) * block).alias("stop"),
+        F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
+    ).where(F.col("hits") > 0)
+    hits = stretches.select(
+        F.explode(F.sequence(F.col("start"), F.col("stop") - 1)).alias("end_sec"), "uid", "hits"
     ).repartition("end_sec")
-    hits = fanned.groupBy("end_sec", "uid").agg(F.sum("c").alias("hits"))
     ranked = hits.withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("end_sec").orderBy(F.col("hits").desc(), F.col("uid").asc())),

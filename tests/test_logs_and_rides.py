@@ -78,14 +78,16 @@ def test_sliding_top_urls_matches_brute_force(spark):
         line = f'10.0.0.1 - - [05/Jan/2024:10:00:00 +0000] "{req}" 200 1 "-" "a"'
         rows.append((i, base + dt.timedelta(seconds=off), line))
     df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
-    got = {
-        (int(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp()), r["url"]): (r["hits"], r["rank"])
-        for r in weblogs.sliding_top_urls(df, k=3).collect()
-    }
     t0 = base.replace(tzinfo=dt.timezone.utc).timestamp()
     urls = [u if i % 9 else "[error]" for i, (_, u) in enumerate(events)]
     want = _brute_force_top_urls([(t0 + off, u) for (off, _), u in zip(events, urls)], k=3)
-    assert got == want
+    # The default block and a small one, so windows straddle block edges.
+    for block in (3600, 301, 457):
+        got = {
+            (int(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp()), r["url"]): (r["hits"], r["rank"])
+            for r in weblogs.sliding_top_urls(df, k=3, block_seconds=block).collect()
+        }
+        assert got == want
 
 
 # Made-up ride lines: one valid START, one END, and a spread of broken ones.
