@@ -108,9 +108,20 @@ LOG_DATE_SHAPE = rf"^\[(\d{{2}}/({MONTH_ALTERNATION})/\d{{4}}:\d{{2}}:\d{{2}}:\d
 LOG_DATE_PATTERN = "dd/MMM/yyyy:HH:mm:ss"
 
 
-def log_wall_clock(bracketed) -> Column:
-    """Wall-clock time of a bracketed log date, read as UTC with the zone ignored."""
+def log_wall_clock(bracketed, apply_offset: bool = False) -> Column:
+    """Time of a bracketed log date such as '[05/Jan/2024:10:15:32 -0500]'.
+
+    By default the wall-clock digits are read as UTC and the zone is ignored,
+    so '+0000' and '-0500' lines with the same digits agree. With
+    ``apply_offset`` a numeric zone offset is applied instead (the instant the
+    line was written); a zone that is not an offset then gives null.
+    """
     text = _col(bracketed)
+    if apply_offset:
+        zoned = F.regexp_extract(text, r"^\[(.*)\]$", 1)
+        return F.when(
+            text.rlike(LOG_DATE_SHAPE), F.try_to_timestamp(zoned, F.lit(LOG_DATE_PATTERN + " Z"))
+        )
     inner = F.regexp_extract(text, LOG_DATE_SHAPE, 1)
     return F.when(
         text.rlike(LOG_DATE_SHAPE), F.try_to_timestamp(inner, F.lit(LOG_DATE_PATTERN))

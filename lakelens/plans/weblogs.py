@@ -12,6 +12,8 @@ second pass (``rlike``). Everything stays in JVM column expressions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,9 +99,13 @@ def unmatched_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(ACCESS_LOG_PATTERN)).select("line_id", "line")
 
 
-def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Add ``event_time``: the bracketed date as wall-clock UTC, the zone ignored."""
-    return parsed.withColumn("event_time", dates.log_wall_clock(F.col("date_time")))
+def with_event_time(parsed: DataFrame, apply_offset: bool = False) -> DataFrame:
+    """Add ``event_time`` from the bracketed date.
+
+    By default the wall-clock time is read as UTC and the zone ignored; with
+    ``apply_offset`` the zone offset is applied, giving the true instant.
+    """
+    return parsed.withColumn("event_time", dates.log_wall_clock(F.col("date_time"), apply_offset))
 
 
 def access_log_event_time(lines: DataFrame) -> DataFrame:
@@ -138,7 +144,8 @@ def agent_hits(batch: DataFrame, time_col: str | None = "received_at") -> DataFr
     """Hits per user agent via SQL over the batch, per arrival second if ``time_col``."""
     reqs = request_columns(batch)
     spark = batch.sparkSession
-    view = "log_requests_batch"
+    # A view name of its own per call, so concurrent batches never share one.
+    view = f"log_requests_{uuid.uuid4().hex[:12]}"
     if time_col:
         reqs = reqs.withColumn("batch_time", arrival_second(time_col))
         reqs.createOrReplaceTempView(view)
@@ -161,10 +168,16 @@ def long_enough(df: DataFrame, column: str = "line", min_chars: int = 3) -> Data
     return df.where(F.length(F.col(column).cast("string")) >= min_chars)
 
 
-def hourly_status_counts(lines: DataFrame) -> DataFrame:
-    """Hits per status per tumbling UTC hour of event time."""
+def hourly_status_counts(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Hits per status per tumbling UTC hour of event time.
+
+    ``watermark`` (streams only) bounds the state: lines later than the
+    watermark are dropped and finished hours can be emitted once.
+    """
     fields = with_log_fields(lines.select("line")).where(F.col("matched"))
     parsed = with_event_time(fields)
+    if watermark:
+        parsed = parsed.withWatermark("event_time", watermark)
     # Tumbling hours aligned to UTC hours are exactly the truncated hour. Lines
     # without an event time are dropped by counting only non-null times and
     # removing the empty group afterwards: a filter on the parsed time would

@@ -131,3 +131,11 @@ def test_age_in_years_is_fractional(spark):
     df = spark.createDataFrame([(dt.date(2023, 1, 1),), (dt.date(2025, 1, 1),)], "d date")
     got = [r[0] for r in df.select(dates.age_in_years(F.col("d"), F.lit(dt.date(2024, 1, 1)))).collect()]
     assert got == [1.0, -366 / 365]
+
+
+def test_log_time_with_offset_applied(spark):
+    df = _one_col(spark, ["[01/Jan/2024:00:19:21 -0500]", "[01/Jan/2024:00:19:21 +0000]", "[01/Jan/2024:00:19:21 UTC]"])
+    got = [r[0] for r in df.select(dates.log_wall_clock("v", apply_offset=True)).collect()]
+    assert got[0].replace(tzinfo=None) == dt.datetime(2024, 1, 1, 5, 19, 21)
+    assert got[1].replace(tzinfo=None) == dt.datetime(2024, 1, 1, 0, 19, 21)
+    assert got[2] is None
