@@ -415,3 +415,10 @@ SELECT title, actual_release, DATE '2024-01-01' AS today, TIMESTAMP '2024-01-01
        date_diff('day', actual_release, DATE '2024-01-01') / 365.0 AS movie_age
 FROM ({MOVIE_RELEASE_DATE_CLEAN_SQL})
 """
+MOVIE_TITLE_TOKENS_SQL = """
+SELECT title, string_split_regex(title, '[ ,]') AS title_words,
+       string_split_regex(title, '[ ,]')[1] AS first_word,
+       len(string_split_regex(title, '[ ,]'))::INTEGER AS n_words,
+       list_contains(string_split_regex(title, '[ ,]'), 'Love') AS is_love
+FROM movies
+"""

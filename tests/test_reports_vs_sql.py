@@ -34,6 +34,7 @@ CASES = {
     "movie_nulls_filled": (movies.movie_nulls_filled, movies.MOVIE_NULLS_FILLED_SQL),
     "movie_null_functions": (movies.movie_null_functions, movies.MOVIE_NULL_FUNCTIONS_SQL),
     "title_words": (movies.title_words, movies.TITLE_WORDS_SQL),
+    "movie_title_tokens": (movies.movie_title_tokens, movies.MOVIE_TITLE_TOKENS_SQL),
     "movie_release_date_clean": (movies.movie_release_date_clean, movies.MOVIE_RELEASE_DATE_CLEAN_SQL),
     "release_dates_user_function": (movies.release_dates_user_function, movies.RELEASE_DATES_USER_FUNCTION_SQL),
     "release_dates_from_table_code": (movies.release_dates_from_table_code, movies.RELEASE_DATES_USER_FUNCTION_SQL),
