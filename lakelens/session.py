@@ -104,3 +104,32 @@ def cut_lineage(df, eager: bool = True):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The Arrow-batched steps (keyed combine, partition maps, publishers) run
+    library code in Python workers. When the package is not installed on the
+    executors, this zips it and adds it with ``addPyFile``, once per context.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="lakelens-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(base, "lakelens"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
