@@ -218,3 +218,45 @@ def test_gzip_text_ride_stream(spark, scratch_dir):
     q.awaitTermination()
     got = spark.table(name).collect()
     assert [r["ride_id"] for r in got] == [41]
+
+
+def test_ride_ingest_restart_adds_no_duplicates(spark, odd_dir, scratch_dir):
+    feed = read_table(spark, odd_dir, "ride_feed")
+    folder = os.path.join(scratch_dir, "feed")
+    first, second = feed.where("msg_id % 2 = 0"), feed.where("msg_id % 2 = 1")
+    first.write.parquet(os.path.join(folder, "a"))
+    events, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("events", "quarantine", "ck"))
+    stream = spark.readStream.schema(feed.schema).parquet(folder + "/*")
+    jobs.ride_ingest_stream(stream, events, quarantine, ckpt).awaitTermination()
+    second.write.parquet(os.path.join(folder, "b"))
+    stream = spark.readStream.schema(feed.schema).parquet(folder + "/*")
+    jobs.ride_ingest_stream(stream, events, quarantine, ckpt).awaitTermination()
+    got = spark.read.parquet(events).select(*rides.RIDE_COLUMNS).collect()
+    assert as_bag(got) == as_bag(rides.ride_events(feed).select(*rides.RIDE_COLUMNS).collect())
+    bad = spark.read.parquet(quarantine).count()
+    assert bad + len(got) == feed.count()
+
+
+def test_driver_counts_stream_to_broker_and_console(spark, odd_dir, scratch_dir):
+    feed = read_table(spark, odd_dir, "ride_feed")
+    folder = os.path.join(scratch_dir, "feed")
+    feed.write.parquet(folder)
+    root = os.path.join(scratch_dir, "topic")
+    stream = spark.readStream.schema(feed.schema).parquet(folder)
+    q = jobs.driver_counts_stream(
+        stream, "broker", os.path.join(scratch_dir, "ck"), topic="t", client_factory=lambda: sinks.DirectoryPublisher(root)
+    )
+    q.awaitTermination()
+    sent = spark.read.json(root).count()
+    assert sent == rides.driver_counts(rides.ride_events(feed), by_batch=False).count()
+
+
+def test_access_log_stream_splits_matched_and_quarantine(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "logs")
+    # Made-up lines: one well-formed, one junk.
+    _write_lines(folder, "a.log", ['10.0.0.1 - - [05/Jan/2024:10:15:32 +0000] "GET / HTTP/1.1" 200 5 "-" "a"', "junk"])
+    lines = spark.readStream.text(folder).withColumnRenamed("value", "line")
+    out, bad = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
+    jobs.access_log_stream(lines, out, bad, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert spark.read.parquet(out).first()["ip"] == "10.0.0.1"
+    assert spark.read.parquet(bad).first()["line"] == "junk"
