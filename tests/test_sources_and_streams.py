@@ -260,3 +260,22 @@ def test_access_log_stream_splits_matched_and_quarantine(spark, scratch_dir):
     jobs.access_log_stream(lines, out, bad, os.path.join(scratch_dir, "ck")).awaitTermination()
     assert spark.read.parquet(out).first()["ip"] == "10.0.0.1"
     assert spark.read.parquet(bad).first()["line"] == "junk"
+
+
+def test_payroll_tables_over_jdbc_and_warehouse_copy(spark, odd_dir, scratch_dir):
+    from lakelens.plans import payroll
+
+    url = jdbc.derby_memory_url(f"p_{uuid.uuid4().hex[:10]}")
+    names = ("employees", "dept_manager", "departments")
+    for name in names:
+        jdbc.write_jdbc(read_table(spark, odd_dir, name), url, name.upper())
+    tables = payroll.load_payroll_from_database(spark, url.replace(";create=true", ""), names=names, slices=3)
+    counts = {r["table_name"]: r["row_count"] for r in payroll.copy_payroll_tables(spark, tables, False).collect()}
+    assert counts == {n: read_table(spark, odd_dir, n).count() for n in names}
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    payroll.copy_payroll_tables(spark, tables, True, warehouse_db=db, location=os.path.join(scratch_dir, "wh"))
+    again = payroll.copy_payroll_tables(spark, tables, True, warehouse_db=db)
+    assert {r["row_count"] for r in again.collect()} == set(counts.values())
+    saved = spark.read.table(f"{db}.employees").collect()
+    assert as_bag(saved) == as_bag(read_table(spark, odd_dir, "employees").collect())
+    spark.catalog.setCurrentDatabase("default")
