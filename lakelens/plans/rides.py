@@ -368,7 +368,7 @@ FROM ({_VALID_RIDES})
 """
 RIDE_DRIVER_AVERAGES_SQL = f"""
 SELECT date_trunc('second', received_at) AS batch_time, driver_id,
-       (sum(millis) / count(*))::BIGINT AS avg_trip_millis, avg(km) AS avg_km,
+       (sum(millis)::BIGINT // count(*))::BIGINT AS avg_trip_millis, avg(km) AS avg_km,
        avg(passengers)::DOUBLE AS avg_passengers, count(*) AS events
 FROM ({_MEASURED}) GROUP BY ALL
 """
