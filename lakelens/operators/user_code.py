@@ -1,7 +1,9 @@
 """Hooks for user logic: partition-at-a-time maps, keyed combines, job metrics.
 
-User code runs in Arrow batches (``mapInPandas``, ``applyInPandas``), never a
-Python call per row. Metrics use ``DataFrame.observe``: Spark aggregates them
+User code runs in Arrow batches (``mapInPandas``, ``applyInArrow``), never a
+Python call per row. The package is shipped to the Python workers on first
+use (``session.ship_package``), so library functions used inside user code
+import there too. Metrics use ``DataFrame.observe``: Spark aggregates them
 from successful tasks only, so retried or speculative tasks are not counted
 twice.
 """
@@ -14,10 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakelens.session import ship_package
+
 
 def add_one_by_partition(df: DataFrame, column: str, alias: str = "value") -> DataFrame:
     """Add one to an integer column, a partition's Arrow batches at a time."""
 
+    ship_package(df.sparkSession)
+
     def plus_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({alias: pdf[column].astype("int64") + 1})
@@ -49,6 +55,8 @@ def combine_by_key(
     associative over partials.
     """
 
+    ship_package(df.sparkSession)
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
