@@ -23,14 +23,14 @@ one aggregation, so the rows that are compared byte by byte are few.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm.tables import stored
+from lakelens.llm.tables import mark_likely, stored
 from lakelens.llm.words import byte_views, mix, prefix_sums, slices, span_hashes
 from lakelens.session import ship_package
 from lakelens.tables import read_table
@@ -39,7 +39,7 @@ MATCH_BYTES = 400
 SEGMENT = 1 << 20  # windows parsed at a time
 _POSITION = np.uint64((1 << 24) - 1)
 
-PHRASES = "doc_key long, text_key long, start int, windows int, trigger long, phrase long"
+BLOCK_WINDOWS = 16  # windows of a phrase that are compared together at first
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,8 +53,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def parse_phrases(data: np.ndarray, length: int = MATCH_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows, trigger hash and phrase hash of each phrase of a text."""
+def parse_phrases(data: np.ndarray, length: int = MATCH_BYTES) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, offset and hash of the trigger, and hash of each phrase of a text."""
     short = max(1, length // 2)
     parts = []
     for at in range(0, len(data) - length + 1, SEGMENT):
@@ -68,17 +68,35 @@ def parse_phrases(data: np.ndarray, length: int = MATCH_BYTES) -> tuple[np.ndarr
         end = np.append(start[1:], len(trigger))
         trigger = trigger[start]
         phrase = mix(span_hashes(sums, start, end + length - 1) + (trigger - start).astype(np.uint64) * np.uint64(2**33) + (end - start).astype(np.uint64))
-        parts.append((start + at, end - start, hashes[trigger], phrase))
+        parts.append((start + at, end - start, trigger - start, hashes[trigger], phrase))
     if not parts:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     return parts[0] if len(parts) == 1 else tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
-def window_hashes(data: np.ndarray, start: int, windows: int, length: int = MATCH_BYTES) -> np.ndarray:
-    """Hashes of ``windows`` consecutive windows from ``start`` on."""
+def block_hashes(data: np.ndarray, start: int, windows: int, trigger: int, length: int = MATCH_BYTES) -> tuple[np.ndarray, ...]:
+    """The windows of a phrase in blocks that lie alike around its trigger.
+
+    Returns the first window and number of windows of each block, a hash of the
+    bytes that all windows of a full block have in common, and a hash of all its
+    bytes. ``trigger`` counts from the phrase's start.
+    """
+    size = max(1, min(BLOCK_WINDOWS, length // 2))
+    sums, back = prefix_sums(data[start : start + windows + length - 1]), trigger - np.arange(windows)
+    first = np.flatnonzero(np.diff(back // size, prepend=-1))
+    last = np.append(first[1:], windows)
+    number = back[first] // size
+    end = trigger - number * size  # the last window that a full block has
+    core = mix(span_hashes(sums, end, end - size + 1 + length) + number.astype(np.uint64))
+    whole = mix(span_hashes(sums, first, last + length - 1) + (end - first).astype(np.uint64))
+    return start + first, last - first, core, whole
+
+
+def window_hashes(data: np.ndarray, start: int, windows: int, length: int = MATCH_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """``windows`` consecutive windows from ``start`` on, and their hashes."""
     place = np.arange(windows)
-    return span_hashes(prefix_sums(data[start : start + windows + length - 1]), place, place + length)
+    return start + place, span_hashes(prefix_sums(data[start : start + windows + length - 1]), place, place + length)
 
 
 def join_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,79 +107,93 @@ def join_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start[first], reach[np.append(first[1:], len(start)) - 1]
 
 
-def _keys(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, Column]:
+def _key(id_col: str, text_col: str) -> Column:
     """What tells rows apart. Rows with equal id and text share their result."""
-    return F.xxhash64(F.col(id_col)), F.xxhash64(F.col(text_col))
+    return F.xxhash64(id_col, text_col)
+
+
+def _column(values: list[np.ndarray], kind: str) -> pa.Array:
+    values = np.concatenate(values)
+    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(kind))
+
+
+def _look_up(texts: DataFrame, parts: DataFrame, look: Callable, fields: str) -> DataFrame:
+    """Apply ``look`` to parts of texts: (doc, start, windows, trigger, asks) rows of ``parts``.
+
+    It returns equally long arrays for the columns ``fields``, which follow ``doc``
+    and ``asks``. Only texts that may have parts are shuffled.
+    """
+    names = [x.split()[0] for x in fields.split(", ")]
+    kinds = ["int32" if x.endswith(" int") else "int64" for x in fields.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for doc, data, own in zip(batch.column("doc").to_pylist(), byte_views(batch.column("text")), batch.column("parts").to_pylist(), strict=True):
+                found = [look(data, x["start"], x["windows"], x["trigger"]) for x in own]
+                asks = np.repeat([x["asks"] for x in own], [len(x[0]) for x in found])
+                columns = [_column(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asks), doc)), pa.array(asks), *columns], names=["doc", "asks", *names])
+
+    listed = parts.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "trigger", "asks")).alias("parts"))
+    near = mark_likely(texts, "doc", parts, "near").where("near").drop("near")
+    return near.join(listed, "doc").mapInArrow(run, f"doc long, asks boolean, {fields}")
+
+
+def _shared(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """The rows whose ``key`` occurs again; ``mixed`` where it does so with another ``content``."""
+    keys = rows.groupBy(key).agg(F.count("*").alias("n"), (F.min(content) != F.max(content)).alias("mixed"))
+    return rows.join(keys.where("n > 1").drop("n"), key).drop(key)
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
     """Spans of bytes covered by a ``length``-byte string that also starts elsewhere.
 
-    One row per text with such spans: ``doc_key`` and ``text_key`` (hashes of its
-    id and text) and ``spans``, a list of (start, end) that may overlap. Null
-    texts and those shorter than ``length`` have none. Repeated rows repeat each
-    other; a null id is an id like any other.
+    One row per text with such spans: ``doc``, a hash of its id and text, and
+    ``spans``, a list of (start, end) that may overlap. Null texts and those shorter
+    than ``length`` have none. Repeated rows repeat each other; a null id is an id
+    like any other.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    doc_key, text_key = _keys(docs, id_col, text_col)
-    texts = docs.where(F.octet_length(text_col) >= length).select(doc_key.alias("doc_key"), text_key.alias("text_key"), F.col(text_col).alias("text"))
+    ship_package(docs.sparkSession)
+    texts = docs.where(F.octet_length(text_col) >= length).select(_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             parts = [parse_phrases(x, length) for x in byte_views(batch.column("text"))]
-            if not parts:
-                continue
-            row = np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])
-            start, windows, trigger, phrase = (np.concatenate(x) for x in zip(*parts, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key").take(pa.array(row)), batch.column("text_key").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64))],
-                names=["doc_key", "text_key", "start", "windows", "trigger", "phrase"],
-            )
+            doc = batch.column("doc").take(pa.array(np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])))
+            columns = [_column(x, kind) for x, kind in zip(zip(*parts, strict=True), ["int32"] * 3 + ["int64"] * 2, strict=True)]
+            yield pa.RecordBatch.from_arrays([doc, *columns], names=["doc", "start", "windows", "trigger", "key", "phrase"])
 
-    phrases = stored(texts.mapInArrow(parse, PHRASES), "phrases")
-    triggers = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
-    shared = stored(phrases.join(triggers.where("n > 1").drop("n"), "trigger").drop("trigger"), "shared-phrases")
+    phrases = stored(texts.mapInArrow(parse, "doc long, start int, windows int, trigger int, key long, phrase long"), "phrases")
+    shared = stored(_shared(phrases, "key", "phrase"), "shared-phrases")
 
     # Of equal phrases, one speaks for all when it is compared with others.
-    place = F.struct("doc_key", "text_key", "start", "windows")
-    counted = shared.where("mixed").groupBy("phrase").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    counted = stored(counted.select("phrase", (F.col("n") > 1).alias("repeats"), "place.*"), "phrase-dictionary")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            for i, (data, parts) in enumerate(zip(byte_views(batch.column("text")), batch.column("parts"), strict=True)):
-                found = [(x["start"], x["repeats"], window_hashes(data, x["start"], x["windows"], length)) for x in parts.as_py()]
-                sizes = [len(x[2]) for x in found]
-                total = sum(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(total, batch.column("doc_key")[i].as_py())),
-                        pa.array(np.full(total, batch.column("text_key")[i].as_py())),
-                        pa.array(np.concatenate([np.arange(s, s + len(h), dtype=np.int32) for s, _, h in found])),
-                        pa.array(np.repeat([not x[1] for x in found], sizes)),
-                        pa.array(np.concatenate([x[2] for x in found]).view(np.int64)),
-                    ],
-                    names=["doc_key", "text_key", "start", "asks", "prefix"],
-                )
-
-    parts = counted.groupBy("doc_key", "text_key").agg(F.collect_list(F.struct("start", "windows", "repeats")).alias("parts"))
-    suffixes = stored(texts.join(parts, ["doc_key", "text_key"]).mapInArrow(compare, "doc_key long, text_key long, start int, asks boolean, prefix long"), "phrase-suffixes")
-    # A prefix whose first and last place differ stands at two places at least.
-    where = F.struct("doc_key", "text_key", "start")
-    again = suffixes.groupBy("prefix").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a != b").select("prefix")
-    single = suffixes.where("asks").join(again, "prefix").select("doc_key", "text_key", "start", (F.col("start") + length).alias("end"))
-
-    whole = shared.join(counted.where("repeats").select("phrase", "repeats"), "phrase", "left").where("not mixed or repeats")
-    whole = whole.select("doc_key", "text_key", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
-    return whole.union(single).groupBy("doc_key", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    place = F.struct("doc", "start", "windows", "trigger")
+    dictionary = shared.where("mixed").groupBy("phrase").agg(F.count("*").alias("n"), F.min(place).alias("place"))
+    dictionary = stored(dictionary.select("phrase", (F.col("n") == 1).alias("asks"), "place.*"), "dictionary")
+    repeated = shared.join(dictionary.where("not asks").select("phrase", "asks"), "phrase", "left").where("not mixed or not asks")
+
+    # Its suffixes are compared in blocks first, then one by one where blocks differ.
+    blocks = _look_up(texts, dictionary, lambda data, start, windows, trigger: block_hashes(data, start, windows, trigger, length), "start int, windows int, core long, whole long")
+    blocks = stored(_shared(stored(blocks, "blocks"), "core", "whole"), "shared-blocks")
+    single = blocks.where("mixed").withColumn("trigger", F.lit(0))
+    single = stored(_look_up(texts, single, lambda data, start, windows, _: window_hashes(data, start, windows, length), "start int, prefix long"), "suffixes")
+    again = single.groupBy("prefix").count().where("count > 1").select("prefix")
+
+    spans = [
+        repeated.select("doc", "start", "windows"),
+        blocks.where("asks and not mixed").select("doc", "start", "windows"),
+        single.where("asks").join(again, "prefix").select("doc", "start", F.lit(1).alias("windows")),
+    ]
+    found = spans[0].union(spans[1]).union(spans[2]).withColumn("end", F.col("start") + F.col("windows") + (length - 1))
+    return found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    doc_key, text_key = _keys(docs, id_col, text_col)
-    spans = find_repeats(docs, id_col, text_col, length).toDF("__doc_key", "__text_key", "__spans")
-    keyed = docs.withColumns({"__doc_key": doc_key, "__text_key": text_key})
-    return keyed.join(spans, ["__doc_key", "__text_key"], "left").drop("__doc_key", "__text_key")
+    spans = stored(find_repeats(docs, id_col, text_col, length).toDF("__doc", "__spans"), "spans")
+    keyed = mark_likely(docs.withColumn("__doc", _key(id_col, text_col)), "__doc", spans, "__near")
+    near = keyed.where("__near").join(spans, "__doc", "left")
+    clean = keyed.where("not __near").withColumn("__spans", F.lit(None).cast(spans.schema["__spans"].dataType))
+    return near.unionByName(clean).drop("__doc", "__near")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list]]:
