@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm.components import connected_components
-from lakelens.llm.tables import stored
+from lakelens.llm.tables import mark_likely, stored
 from lakelens.llm.words import BASE, byte_views, mix, run_hashes, slices, word_spans
 from lakelens.session import ship_package
 from lakelens.tables import read_table
@@ -103,7 +103,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         real = [x for x in found if x is not None]
         keys = iter(band_keys(bag_signatures([x[0] for x in real], [x[1] for x in real])).view(np.int64) if real else ())
         bands = pa.array([None if x is None else next(keys) for x in found], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("raw"), pa.array(content, pa.int64()), bands], names=["id", "raw", "content", "bands"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("id", "raw", "row")), pa.array(content, pa.int64()), bands], names=["id", "raw", "row", "content", "bands"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,24 +143,25 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("raw"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("raw"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketches = texts.mapInArrow(_sketch, f"id {id_type}, raw long, content long, bands array<long>")
+    sketches = texts.mapInArrow(_sketch, f"id {id_type}, raw long, row long, content long, bands array<long>")
     sketches = stored(sketches, "sketches")
 
     # One node for each content; its sketch stands for all copies.
-    nodes = sketches.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"), F.min("raw").alias("raw"))
-    members = nodes.select(F.col("content").alias("node"), "raw", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    nodes = sketches.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"), F.min("row").alias("row"))
+    members = nodes.select(F.col("content").alias("node"), "row", F.explode("bands").alias("band"))
+    # What is joined by band is a table of its own, so that Spark can split a hot band.
+    crowded = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1").drop("n"), "crowded-bands")
     members = stored(members.join(crowded, "band"), "bands")
-    wanted = members.groupBy("node").agg(F.first("raw").alias("raw"))
-    of_text = texts.join(wanted, "raw").select("node", "text").dropDuplicates(["node"])
-    bags = stored(of_text.mapInArrow(_bags, "node long, bag array<long>"), "bags")
+    wanted = stored(members.groupBy("node").agg(F.first("row").alias("row"), F.min("hub").alias("hub")), "candidates")
+    of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").select("node", "text")
+    bags = of_text.mapInArrow(_bags, "node long, bag array<long>").groupBy("node").agg(F.first("bag").alias("bag"))
+    bags = stored(bags, "bags")
     members = members.select("band", "node")
 
     # First each text meets one text of its bands, the same for most of a group.
-    first = members.groupBy("band").agg(F.min("node").alias("hub"))
-    pairs = members.join(first, "band").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")).where("a != b")
+    pairs = wanted.select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a != b")
     links = stored(_alike(pairs, bags, likeness), "links")
     labels = _relabel(bags.select("node", F.col("node").alias("label")), links)
 
@@ -170,7 +171,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # main group meet all others, a few of them at a time.
         named = members.join(labels, "node")
         main = named.groupBy("band").agg(F.mode("label").alias("main"), (F.min("label") != F.max("label")).alias("open"))
-        named = stored(named.join(main.where("open").drop("open"), "band"), "open-bands")
+        main = stored(main.where("open").drop("open"), "main-groups")
+        named = stored(named.join(main, "band"), "open-bands")
         if named.isEmpty():
             break
         met = named.where("label != main").groupBy("band", F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(hubs)).alias("part"))

@@ -142,7 +142,8 @@ def _look_up(texts: DataFrame, parts: DataFrame, look: Callable, fields: str) ->
 def _shared(rows: DataFrame, key: str, content: str) -> DataFrame:
     """The rows whose ``key`` occurs again; ``mixed`` where it does so with another ``content``."""
     keys = rows.groupBy(key).agg(F.count("*").alias("n"), (F.min(content) != F.max(content)).alias("mixed"))
-    return rows.join(keys.where("n > 1").drop("n"), key).drop(key)
+    keys = stored(keys.where("n > 1").drop("n"), "shared-keys")  # as a table of its own, so that Spark can split a hot key in the join
+    return rows.join(keys, key).drop(key)
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
@@ -177,7 +178,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     blocks = stored(_shared(stored(blocks, "blocks"), "core", "whole"), "shared-blocks")
     single = blocks.where("mixed").withColumn("trigger", F.lit(0))
     single = stored(_look_up(texts, single, lambda data, start, windows, _: window_hashes(data, start, windows, length), "start int, prefix long"), "suffixes")
-    again = single.groupBy("prefix").count().where("count > 1").select("prefix")
+    again = stored(single.groupBy("prefix").count().where("count > 1").select("prefix"), "shared-prefixes")
 
     spans = [
         repeated.select("doc", "start", "windows"),
