@@ -32,6 +32,7 @@ from lakelens.tables import read_table
 
 RUN_WORDS = 5
 LIKENESS = 0.8
+TRIES = 8  # texts of a band's main group that a text outside it meets at a time
 BANDS, ROWS = 24, 5  # a pair at likeness 0.8 is missed once in 14,000
 
 _u64 = np.uint64
@@ -152,37 +153,53 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = sketches.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"), F.min("row").alias("row"))
     members = nodes.select(F.col("content").alias("node"), "row", F.explode("bands").alias("band"))
     # What is joined by band is a table of its own, so that Spark can split a hot band.
-    crowded = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1").drop("n"), "crowded-bands")
-    members = stored(members.join(crowded, "band"), "bands")
-    wanted = stored(members.groupBy("node").agg(F.first("row").alias("row"), F.min("hub").alias("hub")), "candidates")
+    crowded = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "crowded-bands")
+    members = members.join(crowded, "band")
+    # The original of many copies sits in the most crowded bands, so it is met first.
+    wanted = stored(members.groupBy("node").agg(F.first("row").alias("row"), F.sum("n").alias("weight")), "candidates")
+    members = stored(members.select("band", "node").join(wanted.select("node", "weight"), "node"), "bands")
     of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").select("node", "text")
     bags = of_text.mapInArrow(_bags, "node long, bag array<long>").groupBy("node").agg(F.first("bag").alias("bag"))
     bags = stored(bags, "bags")
-    members = members.select("band", "node")
 
     # First each text meets one text of its bands, the same for most of a group.
-    pairs = wanted.select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a != b")
+    rank = F.struct("weight", "node")
+    first = stored(members.groupBy("band").agg(F.max(rank).alias("hub")), "first-hubs")
+    pairs = members.join(first, "band").groupBy(F.col("node").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b")).where("a != b")
     links = stored(_alike(pairs, bags, likeness), "links")
     labels = _relabel(bags.select("node", F.col("node").alias("label")), links)
 
-    hubs = 1
+    hubs, turn, linked = 1, 0, True
     while True:
-        # Then, where a band still holds several groups, the texts outside its
-        # main group meet all others, a few of them at a time.
+        # Then, in each band that still holds several groups, the texts outside its
+        # main group look for a link.
         named = members.join(labels, "node")
         main = named.groupBy("band").agg(F.mode("label").alias("main"), (F.min("label") != F.max("label")).alias("open"))
         main = stored(main.where("open").drop("open"), "main-groups")
         named = stored(named.join(main, "band"), "open-bands")
-        if named.isEmpty():
+        outside = named.where("label != main")
+        left = outside.select("node").distinct().count()
+        if not left:
             break
-        met = named.where("label != main").groupBy("band", F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(hubs)).alias("part"))
-        met = stored(met.agg(F.min(F.struct("node", "label")).alias("hub")).select("band", F.col("hub.node").alias("b"), F.col("hub.label").alias("other")), "hubs")
-        pairs = named.join(met, "band").where("label != other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+        turn += 1
+        draw = F.xxhash64("node", F.lit(turn))
+        if linked:
+            # While that goes well, each meets a few texts of one main group, new ones each time.
+            met = named.where("label = main").groupBy("band", F.pmod(draw, F.lit(TRIES)).alias("part"))
+            met = stored(met.agg(F.max_by("node", rank).alias("b")).select("band", "b"), "hubs")
+            one = outside.groupBy("node").agg(F.min_by("band", F.xxhash64("band", F.lit(turn))).alias("band"))
+            pairs = one.join(met, "band").select(F.col("node").alias("a"), "b")
+        else:
+            # The rest meets everyone, a few of each band at a time, and is done then.
+            met = outside.groupBy("band", F.pmod(draw, F.lit(hubs)).alias("part"))
+            met = stored(met.agg(F.max(F.struct("weight", "node", "label")).alias("hub")).select("band", F.col("hub.node").alias("b"), F.col("hub.label").alias("other")), "hubs")
+            pairs = named.join(met, "band").where("label != other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+            members, hubs = stored(named.select("band", "node", "weight").join(met.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti"), "bands"), hubs * 2
         links = stored(_alike(pairs, bags, likeness), "links")
-        if not links.isEmpty():
+        found = links.select("a").distinct().count()
+        linked = linked and found > 0.05 * left
+        if found:
             labels = _relabel(labels, links)
-        members = stored(named.select("band", "node").join(met.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti"), "bands")
-        hubs *= 4
 
     named = sketches.drop("bands").join(labels.toDF("content", "label"), "content", "left")
     wordless = F.when(F.col("raw") != F.xxhash64(F.lit(None).cast("string")), F.col("raw"))
