@@ -88,7 +88,7 @@ def split_on_spaces(c) -> Column:
     dropped, and an empty text gives one '' token. Null stays null.
     """
     text = _col(c)
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.regexp_replace(text, r" +\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))

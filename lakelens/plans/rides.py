@@ -24,9 +24,9 @@ from lakelens.operators import user_code
 from lakelens.tables import read_table, spread_for_cpu
 
 RIDE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_INTEGER_SHAPE = r"^[+-]?\d+$"
-_DECIMAL_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_INTEGER_SHAPE = r"^[+-]?\d+\z"
+_DECIMAL_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 RIDE_COLUMNS = (
     "msg_id",
     "ride_id",
@@ -45,7 +45,7 @@ RIDE_COLUMNS = (
 
 def _pieces(line: Column) -> Column:
     """Split on commas, dropping trailing empty pieces (an empty line keeps one)."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")
     return F.when(trimmed == "", F.array(F.lit(""))).otherwise(F.split(trimmed, ",", -1))
 
 
@@ -125,7 +125,7 @@ def ride_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
         parsed = parsed.withColumn(
             "valid",
             F.when(F.col("valid"), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("invalid ride line: msg_id="), F.col("msg_id").cast("string")))
+                F.raise_error(F.concat(F.lit("invalid ride line: "), F.coalesce("line", F.lit("null"))))
             ),
         )
     elif on_error != "drop":
@@ -137,9 +137,9 @@ def ride_events(feed: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def invalid_ride_lines(feed: DataFrame) -> DataFrame:
-    """Quarantine: feed rows that fail validation, with msg_id and line."""
+    """Quarantine: lines that fail validation, with what the feed tells about where they came from."""
     parsed = parse_ride_lines(feed).withColumn("valid", ~F.col("valid"))
-    return _keep_valid(parsed, ["msg_id", "line"])
+    return _keep_valid(parsed, [*[c for c in ("msg_id", "partition", "offset") if c in feed.columns], "line"])
 
 
 def with_trip_measures(events: DataFrame, unit: str = "K") -> DataFrame:
@@ -233,10 +233,8 @@ def driver_raw_sums(events: DataFrame) -> DataFrame:
 
 def partition_profile(events: DataFrame, partitions: int, key: str = "driver_id") -> DataFrame:
     """Rows landing in each of ``partitions`` hash partitions of ``key``."""
-    spread = events.repartition(partitions, F.col(key))
-    return spread.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    partition = F.pmod(F.hash(key), F.lit(partitions))  # where a hash shuffle would put the row
+    return events.groupBy(partition.alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def range_total(spark: SparkSession, begin: int, end: int) -> DataFrame:
@@ -402,7 +400,7 @@ def publish_feed(feed: DataFrame, max_count: int = -1, partitions: int = 8) -> D
         F.col("line").alias("value"),
         F.pmod(F.xxhash64(F.col("send_nanos")), F.lit(partitions)).cast("int").alias("partition"),
     )
-    return records.repartition(partitions, "partition").sortWithinPartitions("msg_id")
+    return records.repartition(partitions, "partition").sortWithinPartitions("partition", "msg_id")
 
 
 def ride_feed_publish(

@@ -26,7 +26,7 @@ from lakelens.tables import read_table, spread_for_cpu
 # three-digit status, bytes, "referer", "agent"; single spaces, whole line.
 # (?d) makes only '\n' a line terminator, so '.' and '$' mean what they say.
 ACCESS_LOG_PATTERN = (
-    r'(?d)^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$'
+    r'(?d)^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"\z'
 )
 LOG_FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 _SEP = "\u0001"
@@ -148,12 +148,12 @@ def agent_hits(batch: DataFrame, time_col: str | None = "received_at") -> DataFr
     view = f"log_requests_{uuid.uuid4().hex[:12]}"
     if time_col:
         reqs = reqs.withColumn("batch_time", arrival_second(time_col))
-        reqs.createOrReplaceTempView(view)
-        return spark.sql(
-            f"SELECT batch_time, agent, COUNT(*) AS total FROM {view} GROUP BY batch_time, agent"
-        )
+    keys = "batch_time, agent" if time_col else "agent"
     reqs.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT agent, COUNT(*) AS total FROM {view} GROUP BY agent")
+    try:
+        return spark.sql(f"SELECT {keys}, COUNT(*) AS total FROM {view} GROUP BY {keys}")
+    finally:
+        spark.catalog.dropTempView(view)  # the plan is resolved, and a long stream would pile views up
 
 
 def bucket_counts(batch: DataFrame, value: str = "line_id", modulus: int = 10) -> DataFrame:
@@ -350,7 +350,7 @@ def log_length_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the reports restated in plain SQL over an ``access_lines`` view, for checking ----
 
-_CHECK_PATTERN = r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$'
+_CHECK_PATTERN = r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"\z'
 _PARSED_CHECK = (
     "SELECT line_id, received_at, source_file, line, regexp_matches(line, '{p}') AS matched, "
     + ", ".join(

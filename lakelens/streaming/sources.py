@@ -71,7 +71,7 @@ def kafka_values(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()
     return raw.select(
-        F.conv(F.hex(F.col("key")), 16, 10).cast("long").alias("key"),
+        F.conv(F.hex(F.col("key")), 16, -10).cast("long").alias("key"),
         F.col("value").cast("string").alias("line"),
         F.col("timestamp").alias("received_at"),
         F.col("partition"),

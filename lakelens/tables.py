@@ -22,14 +22,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal rows round-robin over at least ``min_partitions`` tasks when the scan has fewer.
+def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` tasks, for heavy row work on a few large splits.
 
-    For CPU-heavy row work (regex parsing) on inputs that arrive as a few large
-    splits. Large inputs already have many splits and are returned unchanged,
-    so no shuffle is added where the scan already spreads the work.
+    Without a number, which is the default in all jobs, the scan's own splits stay.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    return df.repartition(partitions) if partitions else df

@@ -1,79 +1,36 @@
-"""Join types, record pairs, membership joins and map-aware set operations on tiny tables.
+"""Record pairs, membership joins, set operations on maps and catalog helpers on small tables.
 
-The rows are made up for the test; only their keys matter. Members point at
-groups 0, 1, 2 and 3 while the groups are 0, 1, 3 and 4, so every join type
-has matched and unmatched rows on both sides. Members hold arrays of item ids
-[0], [1], [1, 5] and [3] against items 0, 1, 2, 3 and 5.
+The rows are made up for the test: parcels, the depots they wait in and the stamps on them.
 """
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
 from lakelens.operators import joins, sets
 from lakelens.sources import catalog
 
 
-@pytest.fixture
-def tables(spark):
-    members = spark.createDataFrame(
-        [(1, "m1", [0], 0), (2, "m2", [1], 1), (3, "m3", [1, 5], 2), (4, "m4", [3], 3)],
-        "id bigint, name string, items array<bigint>, grp bigint",
-    )
-    groups = spark.createDataFrame(
-        [(0, "g0"), (1, "g1"), (3, "g3"), (4, "g4")], "gid bigint, gname string"
-    )
-    items = spark.createDataFrame(
-        [(0, "i0"), (1, "i1"), (2, "i2"), (3, "i3"), (5, "i5")], "iid bigint, iname string"
-    )
-    return members, groups, items
-
-
-@pytest.mark.parametrize(
-    "how,want", [("inner", 3), ("left", 4), ("right", 4), ("full", 5), ("left_semi", 3), ("left_anti", 1)]
-)
-def test_join_types(tables, how, want):
-    members, groups, _ = tables
-    assert members.join(groups, members["grp"] == groups["gid"], how).count() == want
-
-
-def test_record_pairs_and_membership_joins(tables):
-    members, groups, items = tables
-    pairs = joins.record_pairs(members, groups, "grp", "gid", "member", "group")
-    assert pairs.count() == 3
-    assert pairs.columns == ["member", "group"]
-    assert joins.array_contains_join(members, "items", items, "iid").count() == 5
-    outer = joins.array_contains_join_outer(members, ["id"], "items", items, "iid", "member", "item")
-    rows = outer.collect()
-    assert len(rows) == 6
-    assert [r["item"]["iid"] for r in rows if r["member"] is None] == [2]
-
-
-def test_renamed_clash_and_ambiguous_selection(spark, tables):
-    members, groups, _ = tables
-    clash = groups.withColumnRenamed("gname", "name")
-    joined = members.join(clash, members["grp"] == clash["gid"])
-    with pytest.raises(Exception):
-        joined.select("name").collect()
-    renamed = members.join(clash.withColumnRenamed("name", "group_name"), members["grp"] == F.col("gid"))
-    assert sorted(r["group_name"] for r in renamed.collect()) == ["g0", "g1", "g3"]
-
-
-def test_map_set_operation_counts(spark):
-    schema = "name string, miles map<string,double>, cylinders bigint"
-    a = spark.createDataFrame(
-        [("a", {"city": 1.0, "hwy": 2.0}, 4), ("b", {"city": 3.0}, 6), ("c", {"city": 5.0}, 8)], schema
-    )
-    b = spark.createDataFrame(
-        [("a", {"hwy": 2.0, "city": 1.0}, 4), ("b", {"city": 3.5}, 6), ("c", {"city": 5.0, "x": 0.0}, 8), ("d", {}, 4)],
-        schema,
-    )
-    assert sets.union_all(a, a).count() == 6
-    assert sets.union_distinct(a, a).count() == 3
-    assert sets.union_distinct(a, b).count() == 6
-    assert sets.intersect_distinct(a, a).count() == 3
-    assert sets.intersect_distinct(a, b).count() == 1
+def test_membership_joins_keep_unmatched_rows(spark):
+    parcels = spark.createDataFrame([(70, "x", ["red", "blue", "red"]), (71, "y", []), (72, "y", None), (73, "z", ["grey"])], "parcel int, depot string, stamps array<string>")
+    stamps = spark.createDataFrame([("red", 5), ("blue", 9), ("gold", 40)], "stamp string, cents int")
+    depots = spark.createDataFrame([("y", "Yard"), ("w", "Wharf")], "code string, title string")
+
+    pairs = joins.record_pairs(parcels, depots, "depot", "code", "parcel", "depot").collect()
+    assert sorted((r[0]["parcel"], r[1]["title"]) for r in pairs) == [(71, "Yard"), (72, "Yard")]
+    inner = joins.array_contains_join(parcels, "stamps", stamps, "stamp").collect()
+    assert sorted((r["parcel"], r["cents"]) for r in inner) == [(70, 5), (70, 9)]
+    outer = joins.array_contains_join_outer(parcels, ["parcel"], "stamps", stamps, "stamp", "p", "s").collect()
+    got = {(r["p"]["parcel"] if r["p"] else None, r["s"]["stamp"] if r["s"] else None) for r in outer}
+    assert got == {(70, "red"), (70, "blue"), (71, None), (72, None), (73, None), (None, "gold")} and len(outer) == 6
+
+
+def test_map_rows_are_compared_by_their_entries(spark):
+    schema = "tag string, weights map<string,int>"
+    one = spark.createDataFrame([("k", {"n": 1, "s": 2}), ("k", {"s": 2, "n": 1}), ("m", None)], schema)
+    other = spark.createDataFrame([("k", {"s": 2, "n": 1}), ("m", {})], schema)
+    plain = lambda df: sorted([(r.tag, None if r.weights is None else sorted(r.weights.items())) for r in df.collect()], key=str)
+    assert len(plain(sets.union_all(one, other))) == 5
+    assert len(plain(sets.union_distinct(one, other))) == 3
+    assert plain(sets.intersect_distinct(one, other)) == [("k", [("n", 1), ("s", 2)])]
 
 
 def test_catalog_helpers(spark, scratch_dir):

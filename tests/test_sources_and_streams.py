@@ -279,3 +279,17 @@ def test_payroll_tables_over_jdbc_and_warehouse_copy(spark, odd_dir, scratch_dir
     saved = spark.read.table(f"{db}.employees").collect()
     assert as_bag(saved) == as_bag(read_table(spark, odd_dir, "employees").collect())
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_a_second_in_two_micro_batches_keeps_its_full_count(spark, scratch_dir):
+    from lakelens.streaming import jobs, sources
+
+    # Made-up rides of one driver, all delivered within one second.
+    lines = [f"{i},START,2024-03-04 10:00:00,1970-01-01 00:00:00,-73.9,40.7,-73.8,40.8,1,5,{9000 + i // 40}" for i in range(60)]
+    feed = spark.createDataFrame([(i, i, x) for i, x in enumerate(lines)], "msg_id long, send_nanos long, line string")
+    feed = feed.selectExpr("msg_id", "send_nanos", "timestamp'2024-03-04 10:00:01' AS received_at", "line")
+    for part in (0, 1):
+        feed.where(f"msg_id % 2 = {part}").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    stream = sources.watch_parquet(spark, f"{scratch_dir}/in", feed.schema, max_files_per_trigger=1)
+    jobs.driver_counts_to_text(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/out").collect()) == ["(9000,40)", "(9001,20)"]
