@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.llm.tables import stored
 from lakelens.llm.words import slices
 from lakelens.session import ship_package
 from lakelens.tables import read_table
@@ -225,6 +226,7 @@ def induce_templates(pages: DataFrame, url_col: str, html_col: str) -> DataFrame
 
     trees = own.mapInArrow(parse, "host string, tree string")
     sizes = own.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    sizes = stored(sizes, "host-sizes")
     groups = F.pmod(F.xxhash64("tree"), F.ceil(F.col("n") / GROUP_PAGES))
     trees = trees.join(sizes, "host").select("host", groups.alias("part"), "tree").repartition("host", "part").sortWithinPartitions("host", "part")
 
@@ -266,7 +268,8 @@ def extract_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_c
     from, and its markup alone decides. Repeated rows are extracted once each.
     """
     ship_package(pages.sparkSession)
-    templates = induce_templates(pages, url_col, html_col).toDF("__host", "__keys")
+    # A table of its own: Spark knows its size then, and can split a site with very many pages.
+    templates = stored(induce_templates(pages, url_col, html_col), "templates").toDF("__host", "__keys")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
     own = pages.select(*keep, F.col(html_col).alias("__html"), host.alias("__host")).join(templates, "__host", "left")
 
