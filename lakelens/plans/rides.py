@@ -68,7 +68,7 @@ def parse_ride_lines(feed: DataFrame) -> DataFrame:
     ride/taxi/driver ids, a 16-bit passenger count and decimal or empty
     coordinates (empty reads 0).
     """
-    keep = [c for c in ("msg_id", "received_at", "send_nanos", "line") if c in feed.columns]
+    keep = [c for c in ("msg_id", "received_at", "send_nanos", "partition", "offset", "deliveries", "line") if c in feed.columns]
     # Split once into its own column; the typed pieces below all read it.
     split = feed.select(*keep, _pieces(F.col("line")).alias("_p"))
     p = F.col("_p")
@@ -434,3 +434,19 @@ def ride_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 RIDE_FEED_QUARANTINE_SQL = f"""
 SELECT msg_id, line FROM ride_feed WHERE msg_id NOT IN (SELECT msg_id FROM ({_VALID_RIDES}))
 """
+
+
+def redelivered_rides(feed: DataFrame) -> DataFrame:
+    """Per driver, its messages and how many of them were repeats of one already delivered.
+
+    A repeat has the key and the line of another message. Invalid lines count
+    together under a null driver. Drivers without repeats are left out.
+    """
+    once = parse_ride_lines(feed.groupBy("send_nanos", "line").agg(F.count(F.lit(1)).alias("deliveries")))
+    driver = F.when(F.col("valid"), F.col("driver_id"))
+    counts = once.groupBy(driver.alias("driver_id")).agg(F.sum("deliveries").alias("messages"), F.sum(F.col("deliveries") - 1).alias("redelivered"))
+    return counts.where("redelivered > 0")
+
+
+def redelivered_rides_job(spark: SparkSession, folder: str) -> DataFrame:
+    return redelivered_rides(read_table(spark, folder, "ride_feed"))

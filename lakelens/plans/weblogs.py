@@ -437,3 +437,24 @@ def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACCESS_LOG_QUARANTINE_SQL = f"SELECT line_id, line FROM ({_PARSED_CHECK}) WHERE NOT matched"
+
+
+def late_log_lines(lines: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
+    """Per node and day of the event, how many lines arrived later than allowed, and the longest delay.
+
+    Tells how wide a stream's watermark must be. Lines without an event time are
+    left out, and so are days on which nothing was late.
+    """
+    timed = with_event_time(with_log_fields(lines))
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    node = F.substring_index("source_file", "/", 1)
+    days = timed.groupBy(node.alias("node"), F.to_date("event_time").alias("day")).agg(
+        F.count(delay).alias("lines"),
+        F.count_if(delay > allowed_seconds * 1_000_000).alias("late_lines"),
+        F.floor(F.max(delay) / 1_000_000).alias("max_delay_seconds"),
+    )
+    return days.where("late_lines > 0")
+
+
+def late_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_log_lines(read_table(spark, folder, "access_lines"))
