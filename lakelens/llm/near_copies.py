@@ -10,9 +10,10 @@ are followed only up to the time by which all parts are filled, so a long text
 costs little more than one draw per run.
 
 Texts that agree on all parts of a band are candidates. The true overlap of
-their multisets then decides. A crowded band is never paired out: every text is
-compared with a few of the band's texts at a time, and groups that have joined
-are not compared again, until no two groups of a band are left uncompared.
+their multisets then decides. Most of a group joins through one text that all of
+them meet. What stays outside the main group of a band is compared with the whole
+band, pair by pair in a small band, and in tiles of many texts against many in a
+crowded one. A tile returns no more links than it has texts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from lakelens.tables import read_table
 RUN_WORDS = 5
 LIKENESS = 0.8
 TRIES = 8  # texts of a band's main group that a text outside it meets at a time
+FEW = 16  # texts of a band up to which its pairs are listed
+TILE_TEXTS, TILE_RUNS = 1024, 1 << 18  # about what one side of a tile holds, or one longer text
 BANDS, ROWS = 24, 5  # a pair at likeness 0.8 is missed once in 14,000
 
 _u64 = np.uint64
@@ -115,17 +118,87 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs, counts = text_runs(data)
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             bags.append((np.repeat(runs, counts) + mix(nth.astype(np.uint64))).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.list_(pa.int64()))], names=["node", "bag"])
+        sizes = pa.array([len(x) for x in bags], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), sizes, pa.array(bags, pa.list_(pa.int64()))], names=["node", "size", "bag"])
 
 
 def _alike(pairs: DataFrame, bags: DataFrame, likeness: float) -> DataFrame:
     """The pairs (a, b) whose multisets overlap by at least ``likeness``."""
+    bags = bags.select("node", "bag")
     pairs = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
     shared, total = F.size(F.array_intersect("bag_a", "bag_b")), F.size("bag_a") + F.size("bag_b")
     possible = F.least(F.size("bag_a"), F.size("bag_b")) >= likeness * F.greatest(F.size("bag_a"), F.size("bag_b"))
     return pairs.where(possible).where(shared >= likeness * (total - shared)).select("a", "b")
 
 
+def _shared_runs(bags: pa.ListArray, outer: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many elements each text of the outer side shares with each of the other side."""
+    row = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy())
+    _, code, times = np.unique(bags.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    again = times[code] > 1
+    row, code = row[again], (np.cumsum(times > 1) - 1)[code[again]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    shared = np.zeros((outer.sum(), (~outer).sum()), dtype=np.float32)
+    for low in range(0, int((times > 1).sum()), columns):
+        start, end = np.searchsorted(code, [low, low + columns])
+        held = np.zeros((len(bags), columns), dtype=np.float32)
+        held[row[start:end], code[start:end] - low] = 1
+        shared += held[outer] @ held[~outer].T
+    return shared
+
+
+def tile_links(table: pa.Table, likeness: float = LIKENESS) -> pa.Table:
+    """Pairs (a, b) that connect the texts of a tile just as all links between its two sides do."""
+    table = table.combine_chunks()
+    node, outer = table.column("node").to_numpy(), table.column("outer").to_numpy().astype(bool)
+    if outer.all() or not outer.any():
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    bags = table.column("bag").chunk(0)
+    size = bags.value_lengths().to_numpy().astype(np.float64)
+    shared = _shared_runs(bags, outer).astype(np.float64)
+    linked = shared >= likeness * (size[outer][:, None] + size[~outer] - shared)
+    none = linked.shape[1]
+    root = np.arange(none)
+    while True:
+        reached = np.where(linked, root, none).min(axis=1)
+        lower = np.minimum(root, np.where(linked, reached[:, None], none).min(axis=0))
+        if (lower == root).all():
+            break
+        root = lower
+    met, inner = reached < none, node[~outer]
+    a, b = np.concatenate([node[outer][met], inner]), np.concatenate([inner[reached[met]], inner[root]])
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _links_outside(named: DataFrame, bags: DataFrame, likeness: float) -> DataFrame:
+    """Links of all texts outside the main group of a band to other groups of the band."""
+    outside = F.col("label") != F.col("main")
+    tiles = lambda texts, runs: F.greatest(F.ceil(texts / TILE_TEXTS), F.ceil(runs / TILE_RUNS))
+    sized = named.join(bags.select("node", "size"), "node").groupBy("band")
+    sized = sized.agg(
+        F.count("*").alias("n"),
+        tiles(F.count_if(outside), F.sum(F.when(outside, F.col("size")))).alias("rows"),
+        tiles(F.count("*"), F.sum("size")).alias("columns"),
+    )
+    named = stored(named.join(stored(sized, "band-sizes"), "band"), "sized-bands")
+
+    few = named.where(F.col("n") <= FEW).select("band", "node", "label")
+    pairs = few.toDF("band", "a", "label_a").join(few.toDF("band", "b", "label_b"), "band")
+    pairs = pairs.where("a < b and label_a != label_b").select("a", "b").distinct()
+
+    many, draw = named.where(F.col("n") > FEW), F.xxhash64("node")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    asking = many.where(outside).select("band", "node", F.lit(True).alias("outer"), F.pmod(draw, "rows").alias("row"), every("columns").alias("column"))
+    asked = many.select("band", "node", F.lit(False).alias("outer"), every("rows").alias("row"), F.pmod(draw, "columns").alias("column"))
+    sides = asking.union(asked).join(bags.select("node", "bag"), "node")
+
+    def compare(table: pa.Table) -> pa.Table:
+        return tile_links(table, likeness)
+
+    return _alike(pairs, bags, likeness).union(sides.groupBy("band", "row", "column").applyInArrow(compare, "a long, b long"))
+
+
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Join the groups that new links connect; ``labels`` maps nodes to their group."""
     of_a, of_b = labels.toDF("a", "group_a"), labels.toDF("b", "group_b")
@@ -159,7 +232,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = stored(members.groupBy("node").agg(F.first("row").alias("row"), F.sum("n").alias("weight")), "candidates")
     members = stored(members.select("band", "node").join(wanted.select("node", "weight"), "node"), "bands")
     of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").select("node", "text")
-    bags = of_text.mapInArrow(_bags, "node long, bag array<long>").groupBy("node").agg(F.first("bag").alias("bag"))
+    bags = of_text.mapInArrow(_bags, "node long, size long, bag array<long>").groupBy("node").agg(F.first("size").alias("size"), F.first("bag").alias("bag"))
     bags = stored(bags, "bags")
 
     # First each text meets one text of its bands, the same for most of a group.
@@ -169,7 +242,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = stored(_alike(pairs, bags, likeness), "links")
     labels = _relabel(bags.select("node", F.col("node").alias("label")), links)
 
-    hubs, turn, linked = 1, 0, True
+    turn, linked = 0, True
     while True:
         # Then, in each band that still holds several groups, the texts outside its
         # main group look for a link.
@@ -181,23 +254,19 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         left = outside.select("node").distinct().count()
         if not left:
             break
+        if not linked:
+            # The rest meets the whole band and is done then.
+            labels = _relabel(labels, stored(_links_outside(named, bags, likeness), "links"))
+            break
+        # While that goes well, each meets a text of one main group, a new one each time.
         turn += 1
         draw = F.xxhash64("node", F.lit(turn))
-        if linked:
-            # While that goes well, each meets a few texts of one main group, new ones each time.
-            met = named.where("label = main").groupBy("band", F.pmod(draw, F.lit(TRIES)).alias("part"))
-            met = stored(met.agg(F.max_by("node", rank).alias("b")).select("band", "b"), "hubs")
-            one = outside.groupBy("node").agg(F.min_by("band", F.xxhash64("band", F.lit(turn))).alias("band"))
-            pairs = one.join(met, "band").select(F.col("node").alias("a"), "b")
-        else:
-            # The rest meets everyone, a few of each band at a time, and is done then.
-            met = outside.groupBy("band", F.pmod(draw, F.lit(hubs)).alias("part"))
-            met = stored(met.agg(F.max(F.struct("weight", "node", "label")).alias("hub")).select("band", F.col("hub.node").alias("b"), F.col("hub.label").alias("other")), "hubs")
-            pairs = named.join(met, "band").where("label != other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-            members, hubs = stored(named.select("band", "node", "weight").join(met.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti"), "bands"), hubs * 2
-        links = stored(_alike(pairs, bags, likeness), "links")
+        met = named.where("label = main").groupBy("band", F.pmod(draw, F.lit(TRIES)).alias("part"))
+        met = stored(met.agg(F.max_by("node", rank).alias("b")).select("band", "b"), "hubs")
+        one = outside.groupBy("node").agg(F.min_by("band", F.xxhash64("band", F.lit(turn))).alias("band"))
+        links = stored(_alike(one.join(met, "band").select(F.col("node").alias("a"), "b"), bags, likeness), "links")
         found = links.select("a").distinct().count()
-        linked = linked and found > 0.05 * left
+        linked = found > 0.05 * left
         if found:
             labels = _relabel(labels, links)
 

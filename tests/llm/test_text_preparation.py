@@ -177,3 +177,32 @@ def test_pages_lose_menus_and_site_template(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.extract_text(pages, ["page_id"]).collect()}
     assert found[3] == "T & 3\n\ntext 3 more" and found[9] == "" and found[10].startswith("Our site")
+
+
+def test_near_copies_match_brute_force_in_a_crowded_group(spark, monkeypatch):
+    """Made-up variants of one text around the threshold, in tiles of a few texts."""
+    monkeypatch.setattr(near_copies, "TILE_TEXTS", 20)
+    draw = random.Random(9)
+    base = [f"w{draw.randrange(5000)}" for _ in range(120)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.choices(range(0, 120, 8), k=draw.randint(2, 6)):
+            words[at] = f"v{draw.randrange(3)}"
+        texts.append(" ".join(words))
+    texts = list(dict.fromkeys(texts))
+
+    def bag(text):
+        words = text.split()
+        return collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    bags, group = [bag(t) for t in texts], list(range(len(texts)))
+    for i, one in enumerate(bags):
+        for j, other in enumerate(bags[:i]):
+            if group[i] != group[j] and (one & other).total() >= 0.8 * (one | other).total():
+                group = [group[j] if g == group[i] else g for g in group]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.label for r in near_copies.group_near_copies(table).collect()}
+    as_sets = lambda labels: {frozenset(i for i, x in enumerate(labels) if x == label) for label in labels}
+    assert len(set(group)) > 3
+    assert as_sets([found[i] for i in range(len(texts))]) == as_sets(group)
