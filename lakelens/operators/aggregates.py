@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelens.session import cut_lineage
+
 
 def count_rows(df: DataFrame, alias: str = "n") -> DataFrame:
     """Number of rows, nulls and repeats included."""
@@ -135,8 +137,12 @@ def sketch_distinct(df: DataFrame, column: str, group: str, lg_config_k: int) ->
 
 
 def sketch_distinct_many(df: DataFrame, column: str, group: str, lg_config_ks) -> DataFrame:
-    """``sketch_distinct`` for several sketch sizes in one pass; one row per size (``lg``)."""
+    """``sketch_distinct`` for several sketch sizes in one pass; one row per size (``lg``).
+
+    ``df`` is read once: its distinct (group, value) pairs feed both figures.
+    """
     lgs = list(lg_config_ks)
+    df = cut_lineage(df.select(group, column).distinct())
     sketches = df.groupBy(group).agg(
         *[F.hll_sketch_agg(F.col(column), lg).alias(f"s{lg}") for lg in lgs]
     ).select(*[f"s{lg}" for lg in lgs], F.lit(None).cast("string").alias("value"))

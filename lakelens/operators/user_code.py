@@ -46,31 +46,30 @@ def combine_by_key(
 ) -> DataFrame:
     """User-defined keyed aggregate in two steps.
 
-    ``combine`` turns a batch of input rows into partial rows (one per key in
-    the batch); it runs inside each partition before any shuffle. ``merge``
-    turns all partial rows of one key into its final row. Both take and return
-    pandas frames holding the key columns. Because a key's partials number at
-    most one per input batch, a hot key never ships its raw rows to one task.
-    The result must not depend on how rows were split, so ``merge`` has to be
-    associative over partials.
+    ``combine`` turns a batch of input rows into partial rows, one per key in the
+    batch. ``merge`` turns partial rows into one row per key. Both take and return
+    pandas frames holding the key columns. Each partition merges as it reads and
+    ships one partial per key, so a hot key sends no more rows than there are
+    partitions; the partials of a key are then merged the same way. A task holds
+    one row for each of its keys. ``merge`` has to be associative.
     """
 
     ship_package(df.sparkSession)
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                yield combine(pdf)
-
-    def merged(table):
-        import pyarrow as pa
+    def running(first: Callable[[pd.DataFrame], pd.DataFrame]):
+        def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            held = None
+            for pdf in batches:
+                if len(pdf):
+                    part = first(pdf)
+                    held = part if held is None else merge(pd.concat([held, part], ignore_index=True))
+            if held is not None:
+                yield held
 
-        return pa.Table.from_pandas(merge(table.to_pandas()), preserve_index=False)
+        return merged
 
-    partial = df.mapInPandas(partials, schema)
-    # Grouped Arrow hand-off: measured an order of magnitude cheaper per key
-    # than the grouped pandas path, with the same pandas function inside.
-    return partial.groupBy(*keys).applyInArrow(merged, schema)
+    partial = df.mapInPandas(running(combine), schema)
+    return partial.repartition(*keys).mapInPandas(running(merge), schema)
 
 
 def vectorized_function(fn: Callable[..., pd.Series], return_type: str):

@@ -196,21 +196,35 @@ def hourly_status_counts(lines: DataFrame, watermark: str | None = None) -> Data
     )
 
 
+def url_hits_per_second(lines: DataFrame, time_col: str = "received_at") -> DataFrame:
+    """Lines per whole second of ``time_col`` and URL: ``sec``, ``url``, ``c``."""
+    reqs = with_log_fields(lines.select(time_col, "line")).select(
+        F.col(time_col).alias("t"),
+        F.when(F.col("matched"), request_url(F.col("request"), strict=True))
+        .otherwise(F.lit(MISSING_URL))
+        .alias("url"),
+    )
+    second = F.floor(F.unix_micros(F.col("t")) / F.lit(1_000_000))
+    return reqs.groupBy(second.alias("sec"), "url").agg(F.count(F.lit(1)).alias("c"))
+
+
 def sliding_top_urls(
-    lines: DataFrame,
-    time_col: str = "received_at",
-    window_seconds: int = 300,
-    k: int = 10,
-    block_seconds: int = 3600,
+    lines: DataFrame, time_col: str = "received_at", window_seconds: int = 300, k: int = 10
+) -> DataFrame:
+    """The ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second."""
+    return top_urls_per_window(url_hits_per_second(lines, time_col), window_seconds, k)
+
+
+def top_urls_per_window(
+    per_second: DataFrame, window_seconds: int = 300, k: int = 10, block_seconds: int = 3600
 ) -> DataFrame:
-    """The ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second.
+    """From hits per second (``url_hits_per_second``), the ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second.
 
     A line at second s belongs to the windows ending at e = s+1 .. s+window.
     Rather than copying every count into each of its windows and summing the
     copies, the plan tracks where a URL's count changes:
 
-    1. count lines per (second, url) and number the distinct URLs in binary
-       order, so the heavy steps carry longs (URLs can run to thousands of
+    1. number the distinct URLs in binary order, so the heavy steps carry longs (URLs can run to thousands of
        characters) and the tie-break on URL becomes a tie-break on the number;
     2. each count enters the windows at s+1 and leaves at s+window+1; these
        change points are summed per (url, time block, instant) and a running
@@ -219,23 +233,14 @@ def sliding_top_urls(
        a count still inside the window when its block ends is carried into the
        next block as an opening change point;
     3. every stretch is expanded to its window ends - one row per (window end,
-       url) with hits, nothing left to sum - shuffled once by window end and
-       ranked there.
+       url) with hits, nothing left to sum. Each task first drops what can't be
+       among its own ``k`` best of a window; the rest is ranked by window end.
 
     The work is proportional to the (window end, url) pairs with hits, which
     for a URL seen every second is window-times smaller than copying counts.
     """
     if window_seconds >= block_seconds:
         raise ValueError("block_seconds must exceed window_seconds")
-    reqs = with_log_fields(lines.select(time_col, "line")).select(
-        F.col(time_col).alias("t"),
-        F.when(F.col("matched"), request_url(F.col("request"), strict=True))
-        .otherwise(F.lit(MISSING_URL))
-        .alias("url"),
-    )
-    per_second = reqs.groupBy(
-        F.floor(F.unix_micros(F.col("t")) / F.lit(1_000_000)).alias("sec"), "url"
-    ).agg(F.count(F.lit(1)).alias("c"))
     url_ids = cut_lineage(
         per_second.select("url").distinct().orderBy("url").withColumn("uid", F.monotonically_increasing_id())
     )
@@ -272,7 +277,7 @@ def sliding_top_urls(
     ).where(F.col("hits") > 0)
     hits = stretches.select(
         F.explode(F.sequence(F.col("start"), F.col("stop") - 1)).alias("end_sec"), "uid", "hits"
-    ).repartition("end_sec")
+    )
     ranked = hits.withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("end_sec").orderBy(F.col("hits").desc(), F.col("uid").asc())),

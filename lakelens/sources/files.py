@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -39,6 +40,35 @@ def read_json(
     return reader.json(path)
 
 
+def read_json_lines(
+    spark: SparkSession, path: str, schema: str, strict: bool = False, date_format: str | None = None
+) -> DataFrame:
+    """Read JSON objects, one row for each line of text.
+
+    Names match those of ``schema`` whatever their case; the exact name wins where a
+    line has several. A line that is no object (an array, a blank line, broken
+    text) gives a row of nulls, or fails the read if ``strict``; so does a value that
+    does not fit its type.
+    """
+    fields = spark.createDataFrame([], schema).schema
+    lines = spark.read.text(path)
+    names = {f.name.lower() for f in fields}
+    # The spellings in use: at most a few for each field of the schema.
+    keys = lines.select(F.explode(F.json_object_keys("value")).alias("key")).distinct()
+    keys = keys.where(F.lower("key").isin(*names))
+    spelled = sorted({r.key for r in keys.toLocalIterator()} | set(fields.names))
+    wide = T.StructType([T.StructField(s, f.dataType) for s in spelled for f in fields if f.name.lower() == s.lower()])
+    options = {"mode": "FAILFAST" if strict else "PERMISSIVE"} | ({"dateFormat": date_format} if date_format else {})
+    is_object = F.col("value").rlike(r"^\s*\{")
+    no_object = F.raise_error(F.lit("a line is not a JSON object")).cast("string") if strict else F.lit(None)
+    # Numbered names keep spellings apart where Spark ignores case.
+    parsed = F.from_json(F.when(is_object, F.col("value")).otherwise(no_object), wide, options)
+    places = {f.name: sorted((s != f.name, i) for i, s in enumerate(spelled) if s.lower() == f.name.lower()) for f in fields}
+    numbered = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(wide)])
+    rows = lines.select(parsed.cast(numbered).alias("row"))
+    return rows.select(*[F.coalesce(*[F.col(f"row.c{i}") for _, i in places[f.name]]).alias(f.name) for f in fields])
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON lines, replacing earlier output; null fields are omitted."""
     df.write.mode(mode).json(path)

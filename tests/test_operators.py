@@ -162,3 +162,17 @@ def test_add_one_by_partition_and_observed_metric(spark):
     )
     assert sorted(r["value"] for r in out.collect()) == list(range(1, 102))
     assert obs.get["even_seen"] == 50
+
+
+def test_combine_by_key_merges_over_many_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+
+        def total(pdf):
+            return pdf.groupby("k", as_index=False).agg(v=("v", "sum"))
+
+        df = spark.range(0, 1000, 1, 4).selectExpr("id % 3 AS k", "id AS v")
+        got = user_code.combine_by_key(df, ["k"], total, total, "k bigint, v bigint").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.k, r.v) for r in got) == [(k, sum(range(k, 1000, 3))) for k in range(3)]

@@ -181,24 +181,64 @@ def test_length_filter_stream_uses_named_memory_table(spark, scratch_dir):
     assert sorted(r["line"] for r in spark.table(name).collect()) == ["abc", "héllo"]
 
 
-def test_sliding_stream_matches_batch_for_finalised_windows(spark, scratch_dir):
+def test_sliding_stream_equals_batch_with_late_lines(spark, scratch_dir):
     base = dt.datetime(2024, 1, 5, 10, 0, 0)
-    # Made-up arrivals spread over 40 minutes so the watermark finalises early windows.
+    # Made-up arrivals; the second file holds lines hours late and of seconds already seen.
     rows = [
-        (i, base + dt.timedelta(seconds=i * 23), f'10.0.0.1 - - [05/Jan/2024:10:00:00 +0000] "GET /p{i % 4} HTTP/1.1" 200 1 "-" "a"')
+        (base + dt.timedelta(seconds=i * 47), f'10.0.0.1 - - [05/Jan/2024:10:00:00 +0000] "GET /p{i % 4} HTTP/1.1" 200 1 "-" "a"')
         for i in range(100)
     ]
-    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
-    folder = os.path.join(scratch_dir, "lines")
-    df.write.parquet(folder)
-    stream = spark.readStream.schema(df.schema).parquet(folder)
-    out = os.path.join(scratch_dir, "top")
-    jobs.sliding_top_urls_stream(stream, out, os.path.join(scratch_dir, "ck"), watermark="0 seconds").awaitTermination()
+    late = [(base - dt.timedelta(hours=3), "no log line"), rows[0], rows[60]]
+    folder, out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "top")
+    for part in (rows, late):
+        df = spark.createDataFrame(part, "received_at timestamp, line string")
+        df.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(df.schema).parquet(folder)
+        jobs.sliding_top_urls_stream(stream, out, os.path.join(scratch_dir, "ck")).awaitTermination()
     got = as_bag(spark.read.parquet(out).select("window_end", "url", "hits", "rank").collect())
-    assert got, "no window was finalised"
-    last = max(r[0] for r in got)
-    want = as_bag(r for r in weblogs.sliding_top_urls(df).collect() if r["window_end"] <= last)
-    assert got == want
+    assert got == as_bag(weblogs.sliding_top_urls(spark.read.parquet(folder)).collect())
+
+
+@pytest.mark.parametrize("choice, report", [(1, rides.driver_counts), (2, rides.driver_averages)])
+def test_launcher_keeps_seconds_whole_over_batches(spark, data_root, scratch_dir, choice, report):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "ride_feed")
+    folder, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    for part in (0, 1):
+        feed.where(f"pmod(hash(line), 2) = {part}").write.mode("append").parquet(folder)
+        launcher.run(spark, choice, folder, out).awaitTermination()
+    want = report(rides.ride_events(feed))
+    got = spark.read.parquet(f"{out}/results")
+    assert got.count() == want.count()
+    keys = ["batch_time", "driver_id", "events"]
+    assert as_bag(got.select(keys).collect()) == as_bag(want.select(keys).collect())
+
+
+def test_launcher_writes_text(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _write_lines(folder, "a.txt", ["b a b"])
+    launcher.run(spark, 3, folder, out, source="text", sink="text").awaitTermination()
+    assert sorted(r.value for r in spark.read.text(f"{out}/results").collect()) == ["(a,1)", "(b,2)"]
+
+
+def test_json_gives_one_row_per_line(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "json")
+    # Made-up lines: other case, an array, an empty array, a blank line, a value that does not fit.
+    odd = ["[]", '[{"name": "x"}, {"name": "y"}]', "", '{"name": "m", "horsepower": "many"}']
+    _write_lines(folder, "a.json", ['{"Name": "k", "HorsePower": 90}', *odd])
+    rows = [(r["name"], r["horsepower"]) for r in landing.read_cars_json(spark, folder, "declared").collect()]
+    assert sorted(rows, key=str) == sorted([("k", 90), ("m", None), *[(None, None)] * 3], key=str)
+    for i, line in enumerate(odd):
+        one = os.path.join(scratch_dir, f"strict{i}")
+        _write_lines(one, "a.json", ['{"name": "k"}', line])
+        with pytest.raises(Exception):
+            landing.read_cars_json(spark, one, "strict").collect()
+
+
+def test_csv_dates_fit_the_pattern_exactly(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "csv")
+    _write_lines(folder, "a.csv", ["symbol,quote_date,price", "A,Mar 7 2003,1.5", "B,mar 7 2003,2.0", "C,Mar 007 2003,"])
+    rows = {r.symbol: r.quote_date for r in landing.read_stock_csv(spark, folder, "declared").collect()}
+    assert rows == {"A": dt.date(2003, 3, 7), "B": None, "C": None}
 
 
 def test_gzip_text_ride_stream(spark, scratch_dir):
