@@ -31,8 +31,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages that stand in several places."""
-    return cut_repeats(docs)
+    """Cut out passages of 50 words or more, or of 400 bytes, that stand in several places."""
+    return cut_repeats(docs, words=50)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,9 @@ The dictionary of phrases then decides which windows repeat:
 
 Highly repetitive text has a small dictionary, and unique text leaves it after
 one aggregation, so the rows that are compared byte by byte are few.
+
+The same works on a text's words, each given by its hash. That finds passages of so
+many words however short these are, while bytes find long strings with few words.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm.tables import mark_likely, stored
-from lakelens.llm.words import byte_views, mix, prefix_sums, slices, span_hashes
+from lakelens.llm.words import IS_WORD, LOWER, byte_views, mix, prefix_sums, slices, span_hashes, word_spans
 from lakelens.session import ship_package
 from lakelens.tables import read_table
 
@@ -117,7 +120,12 @@ def _column(values: list[np.ndarray], kind: str) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(kind))
 
 
-def _look_up(texts: DataFrame, parts: DataFrame, look: Callable, fields: str) -> DataFrame:
+def _units(data: np.ndarray, by_words: bool) -> np.ndarray:
+    """What is compared of a text: the hashes of its words, or its bytes."""
+    return word_spans(data)[2] if by_words else data
+
+
+def _look_up(texts: DataFrame, parts: DataFrame, look: Callable, fields: str, by_words: bool) -> DataFrame:
     """Apply ``look`` to parts of texts: (doc, start, windows, trigger, asks) rows of ``parts``.
 
     It returns equally long arrays for the columns ``fields``, which follow ``doc``
@@ -129,7 +137,8 @@ def _look_up(texts: DataFrame, parts: DataFrame, look: Callable, fields: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             for doc, data, own in zip(batch.column("doc").to_pylist(), byte_views(batch.column("text")), batch.column("parts").to_pylist(), strict=True):
-                found = [look(data, x["start"], x["windows"], x["trigger"]) for x in own]
+                units = _units(data, by_words)
+                found = [look(units, x["start"], x["windows"], x["trigger"]) for x in own]
                 asks = np.repeat([x["asks"] for x in own], [len(x[0]) for x in found])
                 columns = [_column(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asks), doc)), pa.array(asks), *columns], names=["doc", "asks", *names])
@@ -146,9 +155,12 @@ def _shared(rows: DataFrame, key: str, content: str) -> DataFrame:
     return rows.join(keys, key).drop(key)
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES, by_words: bool = False) -> DataFrame:
     """Spans of bytes covered by a ``length``-byte string that also starts elsewhere.
 
+    With ``by_words``, lengths and spans count words instead, and words are equal
+    whatever their case and whatever stands between them.
+
     One row per text with such spans: ``doc``, a hash of its id and text, and
     ``spans``, a list of (start, end) that may overlap. Null texts and those shorter
     than ``length`` have none. Repeated rows repeat each other; a null id is an id
@@ -159,7 +171,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            parts = [parse_phrases(x, length) for x in byte_views(batch.column("text"))]
+            parts = [parse_phrases(_units(x, by_words), length) for x in byte_views(batch.column("text"))]
             doc = batch.column("doc").take(pa.array(np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])))
             columns = [_column(x, kind) for x, kind in zip(zip(*parts, strict=True), ["int32"] * 3 + ["int64"] * 2, strict=True)]
             yield pa.RecordBatch.from_arrays([doc, *columns], names=["doc", "start", "windows", "trigger", "key", "phrase"])
@@ -174,10 +186,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     repeated = shared.join(dictionary.where("not asks").select("phrase", "asks"), "phrase", "left").where("not mixed or not asks")
 
     # Its suffixes are compared in blocks first, then one by one where blocks differ.
-    blocks = _look_up(texts, dictionary, lambda data, start, windows, trigger: block_hashes(data, start, windows, trigger, length), "start int, windows int, core long, whole long")
+    blocks = _look_up(texts, dictionary, lambda data, start, windows, trigger: block_hashes(data, start, windows, trigger, length), "start int, windows int, core long, whole long", by_words)
     blocks = stored(_shared(stored(blocks, "blocks"), "core", "whole"), "shared-blocks")
     single = blocks.where("mixed").withColumn("trigger", F.lit(0))
-    single = stored(_look_up(texts, single, lambda data, start, windows, _: window_hashes(data, start, windows, length), "start int, prefix long"), "suffixes")
+    single = stored(_look_up(texts, single, lambda data, start, windows, _: window_hashes(data, start, windows, length), "start int, prefix long", by_words), "suffixes")
     again = stored(single.groupBy("prefix").count().where("count > 1").select("prefix"), "shared-prefixes")
 
     spans = [
@@ -189,11 +201,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    spans = stored(find_repeats(docs, id_col, text_col, length).toDF("__doc", "__spans"), "spans")
+def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int, words: int | None = None) -> DataFrame:
+    """The documents with ``__spans`` of bytes and ``__word_spans`` of words that repeat, or null."""
+    spans = find_repeats(docs, id_col, text_col, length).toDF("__doc", "__spans")
+    if words:
+        by_words = find_repeats(docs, id_col, text_col, words, by_words=True).toDF("__doc", "__word_spans")
+        spans = spans.join(by_words, "__doc", "full")
+    else:
+        spans = spans.withColumn("__word_spans", F.lit(None).cast(spans.schema["__spans"].dataType))
+    spans = stored(spans, "spans")
     keyed = mark_likely(docs.withColumn("__doc", _key(id_col, text_col)), "__doc", spans, "__near")
     near = keyed.where("__near").join(spans, "__doc", "left")
-    clean = keyed.where("not __near").withColumn("__spans", F.lit(None).cast(spans.schema["__spans"].dataType))
+    clean = keyed.where("not __near")
+    for name in ("__spans", "__word_spans"):
+        clean = clean.withColumn(name, F.lit(None).cast(spans.schema[name].dataType))
     return near.unionByName(clean).drop("__doc", "__near")
 
 
@@ -201,38 +222,51 @@ def _cut(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.
     """For each batch, what is left of each text, its bytes before, and the runs removed from it."""
     for batch in slices(batches, text_col):
         out = []
-        spans = batch.column("__spans")
-        marked = spans.is_valid().to_pylist()
+        spans, word_runs = batch.column("__spans"), batch.column("__word_spans")
+        marked, marked_words = spans.is_valid().to_pylist(), word_runs.is_valid().to_pylist()
         for i, data in enumerate(byte_views(batch.column(text_col))):
             data = data if data is not None else np.zeros(0, dtype=np.uint8)
-            if not marked[i]:
+            if not marked[i] and not marked_words[i]:
                 out.append((data.tobytes(), len(data), 0, 0))
                 continue
-            own = spans[i].values
-            start, end = join_spans(own.field("start").to_numpy(), own.field("end").to_numpy())
+            found = [_ends(spans[i])] if marked[i] else []
+            if marked_words[i]:  # from the first letter of the first word to the last of the last
+                first, last = join_spans(*_ends(word_runs[i]))
+                begins, ends, _ = word_spans(data)
+                found.append((begins[first], ends[last - 1]))
+            start, end = join_spans(*(np.concatenate(x) for x in zip(*found, strict=True)))
             gaps = zip(np.append(0, end).tolist(), np.append(start, len(data)).tolist(), strict=True)
             out.append((b"".join(data[a:b].tobytes() for a, b in gaps), len(data), int((end - start).sum()), len(start)))
         yield batch, out
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
+def _ends(spans: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    return spans.values.field("start").to_numpy(), spans.values.field("end").to_numpy()
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES, words: int | None = None) -> DataFrame:
     """The documents without any byte that a repeated ``length``-byte string covers.
 
-    All copies of a repeated string go, judged on the texts as given. A character
-    of which only some bytes are covered goes as a whole. Documents of which
-    nothing is left are dropped; those that had no repeat stay as they are, null
-    and empty texts included. Columns and their types stay the same.
+    With ``words``, every repeated run of so many words goes as well, however few
+    bytes it has. All copies of a repeated string go, judged on the texts as given. A
+    character of which only some bytes are covered goes as a whole. Documents of which
+    nothing is left are dropped, and with ``words`` also those without a word left;
+    those that had no repeat stay as they are, null and empty texts included. Columns
+    and their types stay the same.
     """
     columns, at = docs.columns, docs.columns.index(text_col)
 
+    def stays(text: bytes) -> bool:
+        return bool(IS_WORD[LOWER[np.frombuffer(text, dtype=np.uint8)]].any()) if words else bool(text)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cut in _cut(batches, text_col):
             before = batch.column(text_col)
             text = [before[i].as_py() if not n else kept.decode(errors="ignore") for i, (kept, _, n, _) in enumerate(cut)]
             new = pa.RecordBatch.from_arrays([pa.array(text, pa.string()) if i == at else batch.column(c) for i, c in enumerate(columns)], names=columns)
-            yield new.filter(pa.array([not n or bool(t) for t, (_, _, n, _) in zip(text, cut, strict=True)]))
+            yield new.filter(pa.array([not n or stays(t.encode()) for t, (_, _, n, _) in zip(text, cut, strict=True)]))
 
-    return _with_spans(docs, id_col, text_col, length).mapInArrow(run, docs.schema)
+    return _with_spans(docs, id_col, text_col, length, words).mapInArrow(run, docs.schema)
 
 
 def document_repeats_job(spark: SparkSession, folder: str) -> DataFrame:

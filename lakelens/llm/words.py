@@ -55,10 +55,11 @@ def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Polynomial sums of every prefix of ``data`` (bytes), one longer than it."""
+    """Polynomial sums of every prefix of ``data`` (bytes or word hashes), one longer than it."""
     power, _ = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODE[data] * power[: len(data)], out=sums[1:])
+    codes = BYTE_CODE[data] if data.dtype == np.uint8 else data
+    np.cumsum(codes * power[: len(data)], out=sums[1:])
     return sums
 
 

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lakelens.llm import contamination, language, near_copies, packing, page_text, repeated_text, revision_sketch, shuffle_shards, url_lists, warc_archive
 
 SCHEMA = "doc_id long, text string, lang string, key long"
@@ -49,6 +50,24 @@ def test_repeats_match_brute_force(docs):
         assert not got - want and all(not text for _, text in emptied)
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    """A made-up passage of 51 short words, in other case and punctuation the second time, and one of 49 words."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=3))
+    own, shared, short = ([word() for _ in range(n)] for n in (400, 51, 49))
+    rows = [
+        (1, " ".join([*own[:100], *shared, *own[100:200]])),
+        (2, " ".join(own[200:300]) + "\n" + ", ".join(shared).upper() + "."),
+        (3, " ".join(shared) + "."),
+        (4, " ".join([*own[300:350], *short])),
+        (5, " ".join([*short, *own[350:]])),
+        (6, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeats(spark, docs, "").collect()}
+    assert found == {1: " ".join(own[:100]) + "  " + " ".join(own[100:200]), 2: " ".join(own[200:300]) + "\n.", **dict(rows[3:])}
+
+
 def test_contamination_matches_brute_force(spark, docs, texts):
     items = [(1, texts[2][40:400]), (2, "Ab"), (3, None), (4, "?"), (5, texts[2][200:500].upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
