@@ -138,15 +138,18 @@ def fit_language_field(labelled: DataFrame, text_col: str = "text", lang_col: st
     return field
 
 
-def label_texts(texts: list[np.ndarray | None], field: LanguageField) -> list[tuple[str, float]]:
-    """The language of each text, and the mean probability of it over the text's words."""
+def label_texts(texts: list[np.ndarray | None], field: LanguageField) -> list[tuple[str, float, float]]:
+    """The language of each text, the mean probability of it over the text's words, and how sure the words are.
+
+    The last is the mean of each word's highest probability, whichever language has it.
+    """
     features = [word_features(x) if x is not None else np.zeros((0, 7), dtype=np.int64) for x in texts]
     sizes = np.array([len(x) for x in features], dtype=np.int64)
     votes = field.votes(np.concatenate(features))
     chains = -(-sizes // CHAIN)
     owner = np.repeat(np.arange(len(texts)), chains)
     first = (np.arange(len(owner)) - np.repeat(np.cumsum(chains) - chains, chains)) * CHAIN
-    total = np.zeros((len(texts), len(field.languages)))
+    total, sure = np.zeros((len(texts), len(field.languages))), np.zeros(len(texts))
     begins = np.cumsum(sizes) - sizes
     for own in np.array_split(np.arange(len(owner)), len(owner) // 512 + 1):
         if not len(own):
@@ -158,21 +161,23 @@ def label_texts(texts: list[np.ndarray | None], field: LanguageField) -> list[tu
         at = low[:, None] + np.arange(width)
         core = (at >= first[own][:, None]) & (at < np.minimum(first[own] + CHAIN, high)[:, None])
         np.add.at(total, owner[own], (found * core[:, :, None]).sum(axis=1))
+        np.add.at(sure, owner[own], (found.max(axis=2) * core).sum(axis=1))
     best, out = total.argmax(axis=1).tolist(), []
     for i, data in enumerate(texts):
         if not sizes[i] or not _LETTER.search(data[:4096].tobytes().decode(errors="ignore")) and not _LETTER.search(data.tobytes().decode(errors="ignore")):
-            out.append((UNKNOWN, 0.0))
+            out.append((UNKNOWN, 0.0, 0.0))
         else:
-            out.append((field.languages[best[i]], min(1.0, float(total[i, best[i]] / sizes[i]))))
+            out.append((field.languages[best[i]], min(1.0, float(total[i, best[i]] / sizes[i])), min(1.0, float(sure[i] / sizes[i]))))
     return out
 
 
-def label_languages(docs: DataFrame, field: LanguageField, text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+def label_languages(docs: DataFrame, field: LanguageField, text_col: str = "text", names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
     """The documents with their language and its score (0 to 1), from the whole text alone.
 
-    Texts that are null or have no letter are ``und`` with score 0; so is all text
-    if the field knows no language. Columns that already have one of the two
-    ``names`` are replaced.
+    A third name adds how sure the words' own labels are (0 to 1), which stays high in
+    texts that switch languages. Texts that are null or have no letter are ``und`` with
+    score 0; so is all text if the field knows no language. Columns that already have
+    one of the ``names`` are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop(*names)
@@ -181,13 +186,12 @@ def label_languages(docs: DataFrame, field: LanguageField, text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             texts = list(byte_views(batch.column(text_col)))
-            found = label_texts(texts, shared.value) if shared.value.languages else [(UNKNOWN, 0.0)] * len(texts)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], names=[*columns, *names]
-            )
+            found = label_texts(texts, shared.value) if shared.value.languages else [(UNKNOWN, 0.0, 0.0)] * len(texts)
+            new = [pa.array([x[i] for x in found], pa.float64() if i else pa.string()) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*columns, *names])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, {names[0]} string, {names[1]} double")
+    return docs.mapInArrow(run, ", ".join([fields, f"{names[0]} string", *(f"{x} double" for x in names[1:])]))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -203,10 +207,11 @@ def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_sure: float = 0.3) -> DataFrame:
     """The documents whose language can be told; texts without any letter go.
 
-    ``least_score`` only rejects texts whose words speak for no language at all.
+    ``least_sure`` only rejects texts whose words speak for no language at all. Texts
+    that switch between languages stay, however many these are.
     """
-    found = label_languages(docs, fit_language_field(docs), names=("__lang", "__score"))
-    return found.where((F.col("__lang") != UNKNOWN) & (F.col("__score") >= least_score)).select(*docs.columns)
+    found = label_languages(docs, fit_language_field(docs), names=("__lang", "__score", "__sure"))
+    return found.where((F.col("__lang") != UNKNOWN) & (F.col("__sure") >= least_sure)).select(*docs.columns)

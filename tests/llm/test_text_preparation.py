@@ -164,6 +164,16 @@ def test_languages_are_told_apart(spark):
     assert language.keep_known_languages(docs).count() == 120
 
 
+def test_texts_of_many_languages_are_kept(spark):
+    draw = random.Random(5)
+    vocabulary = {x: ["".join(draw.choices(letters, k=5)) for _ in range(8)] for x, letters in zip("abcde", ("abcd", "efgh", "ijkl", "mnop", "qrst"), strict=True)}  # invented languages
+    rows = [(i, " ".join(draw.choices(vocabulary[x], k=40)), x, i) for i, x in enumerate("abcde" * 30)]
+    mixed = " ".join(" ".join(draw.choices(x, k=40)) for x in vocabulary.values())
+    docs = spark.createDataFrame([*rows, (900, mixed, None, 0), (901, "12 !", None, 0)], SCHEMA)
+    kept = {r.doc_id for r in language.keep_known_languages(docs).collect()}
+    assert kept == {*range(150), 900}
+
+
 def test_url_verdicts_follow_the_list_of_the_day(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     changes = [("bad.example", "block", day(10)), ("bad.example", None, day(200)), ("www.bad.example/ok", "allow", day(20)), (None, "block", day(1))]
