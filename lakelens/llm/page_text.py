@@ -31,7 +31,7 @@ from lakelens.session import ship_package
 from lakelens.tables import read_table
 
 GROUP_PAGES = 1000  # pages of a host aligned with one of them, about
-LEAST_PAGES = 3  # a node is template if so many pages have it,
+LEAST_PAGES = 3  # a node is template if so many different pages have it,
 LEAST_SHARE = 0.5  # and this share of the pages that were aligned
 
 TOKEN = re.compile(
@@ -224,8 +224,9 @@ def induce_templates(pages: DataFrame, url_col: str, html_col: str) -> DataFrame
             trees = [repr(shape(parse_page(x))).replace(" ", "") for x in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], names=["host", "tree"])
 
-    trees = own.mapInArrow(parse, "host string, tree string")
-    sizes = own.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    # Copies of a page say nothing about what its site repeats.
+    trees = stored(own.mapInArrow(parse, "host string, tree string").distinct(), "page-trees")
+    sizes = trees.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     sizes = stored(sizes, "host-sizes")
     groups = F.pmod(F.xxhash64("tree"), F.ceil(F.col("n") / GROUP_PAGES))
     trees = trees.join(sizes, "host").select("host", groups.alias("part"), "tree").repartition("host", "part").sortWithinPartitions("host", "part")

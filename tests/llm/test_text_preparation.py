@@ -208,6 +208,14 @@ def test_pages_lose_menus_and_site_template(spark):
     assert found[3] == "T & 3\n\ntext 3 more" and found[9] == "" and found[10].startswith("Our site")
 
 
+def test_copies_of_a_page_are_not_taken_for_template(spark):
+    page = "<div>Our site</div><p>text {0}<p>more {0}"
+    rows = [(i, f"http://a.example/{i}", page.format(max(i, 8))) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages, ["page_id"]).collect()}
+    assert found == {i: "text {0}\n\nmore {0}".format(max(i, 8)) for i in range(12)}
+
+
 def test_near_copies_match_brute_force_in_a_crowded_group(spark, monkeypatch):
     """Made-up variants of one text around the threshold, in tiles of a few texts."""
     monkeypatch.setattr(near_copies, "TILE_TEXTS", 20)
