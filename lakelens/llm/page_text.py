@@ -3,20 +3,21 @@
 A page is parsed into a tree of the blocks that could be text of its article:
 everything that its markup names as menu, header, footer, sidebar, notice, advert,
 form, script or comment is left out at once. What markup doesn't name, the site
-gives away. Trees of pages from one host are aligned by simple tree matching.
-Nodes that stay the same on most pages are template, and slots that vary are
-content.
+gives away. Trees of pages from one host are aligned by simple tree matching and merged
+into one tree, whose nodes count the pages that have them. Nodes that stay the same
+on most pages are template, and slots that vary are content.
 
 Alignment needs the trees' shape and text hashes only, so pages' text is never
-shuffled for it. Hosts with very many pages are aligned in groups of bounded size,
-and the groups' counts are added up.
+shuffled for it. A node can't be on more pages than its text, so only texts that most
+pages have are aligned. Hosts with very many pages are merged in groups first, and
+then the groups' trees.
 """
 
 from __future__ import annotations
 
 import html as entities
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,9 +31,9 @@ from lakelens.llm.words import slices
 from lakelens.session import ship_package
 from lakelens.tables import read_table
 
-GROUP_PAGES = 1000  # pages of a host aligned with one of them, about
+GROUP_PAGES = 1000  # pages of a host merged by one task at first, about
 LEAST_PAGES = 3  # a node is template if so many different pages have it,
-LEAST_SHARE = 0.5  # and this share of the pages that were aligned
+LEAST_SHARE = 0.5  # and this share of the host's different pages
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -187,78 +188,126 @@ def shape(node: Node) -> list:
     return [node.tag, text_key(node.text) if node.text else 0, [shape(x) for x in node.children]]
 
 
-def match_trees(a: list, b: list) -> tuple[int, list[int]]:
-    """Simple tree matching of two shapes.
+def prune(tree: list, keys: set[int]) -> list | None:
+    """The part of a shape that leads to texts with these hashes."""
+    children = [x for x in (prune(x, keys) for x in tree[2]) if x]
+    return [tree[0], tree[1], children] if children or tree[1] in keys else None
 
-    Returns the size of the largest matching that keeps order and levels, equal
-    texts counting more than different ones, and the hashes of the texts that it
-    finds unchanged.
+
+def count_pages(tree: list, pages: int) -> list:
+    """A shape whose nodes say on how many pages they are: [tag, hash, children, pages]."""
+    return [tree[0], tree[1], [count_pages(x, pages) for x in tree[2]], pages]
+
+
+def merge_trees(a: list, b: list) -> list:
+    """Merge two counted trees with equal roots by simple tree matching.
+
+    The matching keeps order and levels and joins as many equal texts as it can.
+    Matched nodes add up their pages, and all others stay as they are.
     """
-    if a[0] != b[0]:
-        return 0, []
-    same = [a[1]] if a[1] and a[1] == b[1] else []
-    above = [(0, [])] * (len(b[2]) + 1)
-    for x in a[2]:
-        row = [(0, [])]
-        for j, y in enumerate(b[2]):
-            size, found = match_trees(x, y)
-            best = max(above[j + 1], row[j], key=lambda s: s[0])
-            if size and above[j][0] + size > best[0]:
-                best = above[j][0] + size, above[j][1] + found
-            row.append(best)
-        above = row
-    return above[-1][0] + 1 + 2 * len(same), above[-1][1] + same
-
-
-def _texts(tree: list) -> set[int]:
-    return set().union({tree[1]} if tree[1] else (), *map(_texts, tree[2]))
+    sizes: dict[tuple[int, int], list[list[int]]] = {}
+
+    def size(x: list, y: list) -> int:
+        if x[0] != y[0] or x[1] != y[1]:
+            return 0
+        if x[1]:
+            return 1
+        table = [[0] * (len(y[2]) + 1)]
+        for one in x[2]:
+            above, row = table[-1], [0]
+            for j, other in enumerate(y[2]):
+                row.append(max(above[j + 1], row[j], above[j] + size(one, other)))
+            table.append(row)
+        sizes[id(x), id(y)] = table
+        return table[-1][-1]
+
+    def merge(x: list, y: list) -> list:
+        if x[1]:
+            return [*x[:3], x[3] + y[3]]
+        table, i, j, children = sizes[id(x), id(y)], len(x[2]), len(y[2]), []
+        while i or j:
+            if i and table[i][j] == table[i - 1][j]:
+                i -= 1
+                children.append(x[2][i])
+            elif j and table[i][j] == table[i][j - 1]:
+                j -= 1
+                children.append(y[2][j])
+            else:
+                i, j = i - 1, j - 1
+                children.append(merge(x[2][i], y[2][j]))
+        return [x[0], x[1], children[::-1], x[3] + y[3]]
 
+    size(a, b)
+    return merge(a, b)
 
-def induce_templates(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """Texts that belong to the template of a host: ``host`` and ``keys``, hashes of the texts."""
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
-    own = pages.select(host.alias("host"), F.col(html_col).alias("html")).where("host != '' and html is not null")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            trees = [repr(shape(parse_page(x))).replace(" ", "") for x in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], names=["host", "tree"])
+def constant_texts(tree: list, least: float) -> set[int]:
+    """Hashes of the texts whose node is on at least so many pages."""
+    return set().union({tree[1]} if tree[1] and tree[3] >= least else (), *(constant_texts(x, least) for x in tree[2]))
 
-    # Copies of a page say nothing about what its site repeats.
-    trees = stored(own.mapInArrow(parse, "host string, tree string").distinct(), "page-trees")
-    sizes = trees.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    sizes = stored(sizes, "host-sizes")
-    groups = F.pmod(F.xxhash64("tree"), F.ceil(F.col("n") / GROUP_PAGES))
-    trees = trees.join(sizes, "host").select("host", groups.alias("part"), "tree").repartition("host", "part").sortWithinPartitions("host", "part")
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ast
+def _merge_groups(trees: DataFrame) -> DataFrame:
+    """One counted tree for each host and part, merged in a fixed order, the most common first."""
 
-        now, first, known, pages_seen, counts = None, None, set(), 0, Counter()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total = None, None
 
         def result() -> pa.RecordBatch:
-            keys = list(counts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([now[0]] * (len(keys) + 1)), pa.array([0, *keys], pa.int64()), pa.array([pages_seen, *[counts[x] + 1 for x in keys]], pa.int64())], names=["host", "key", "n"]
-            )
+            return pa.RecordBatch.from_pylist([{"host": now[0], "part": 0, "pages": now[2], "n": total[3], "tree": json.dumps(total)}])
 
         for batch in slices(batches, "tree"):
-            for host, part, text in zip(*(batch.column(x).to_pylist() for x in ("host", "part", "tree")), strict=True):
-                tree = ast.literal_eval(text)
-                if (host, part) != now:
+            for host, part, pages, n, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                tree = json.loads(text)
+                tree = tree if len(tree) == 4 else count_pages(tree, n)
+                if now != (host, part, pages):
                     if now:
                         yield result()
-                    now, first, known, pages_seen, counts = (host, part), tree, _texts(tree), 0, Counter()
-                elif not known.isdisjoint(_texts(tree)):  # else no node can be constant
-                    counts.update(set(match_trees(first, tree)[1]))
-                pages_seen += 1
+                    now, total = (host, part, pages), tree
+                else:
+                    total = merge_trees(total, tree)
         if now:
             yield result()
 
-    found = trees.mapInArrow(align, "host string, key long, n long").groupBy("host", "key").agg(F.sum("n").alias("n"))
-    total = found.where("key = 0").select("host", F.col("n").alias("pages"))
-    constant = found.where("key != 0").join(total, "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
-    return constant.groupBy("host").agg(F.collect_list("key").alias("keys"))
+    grouped = trees.select("host", "part", "pages", "n", "tree").repartition("host", "part").sortWithinPartitions("host", "part", F.desc("n"), "tree")
+    return grouped.mapInArrow(run, "host string, part long, pages long, n long, tree string")
+
+
+def induce_templates(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """Texts that belong to the template of a host: ``host`` and ``keys``, hashes of the texts."""
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
+    own = pages.select(host.alias("host"), F.col(html_col).alias("html")).where("host != '' and html is not null")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            trees = [json.dumps(shape(parse_page(x)), separators=(",", ":")) for x in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], names=["host", "tree"])
+
+    # Copies of a page say nothing about what its site repeats.
+    trees = stored(own.mapInArrow(parse, "host string, tree string").distinct(), "page-trees")
+    sizes = trees.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    texts = F.array_distinct(F.regexp_extract_all("tree", F.lit(",(-?[1-9][0-9]*),"), F.lit(1))).cast("array<long>")
+    common = trees.select("host", F.explode(texts).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    common = common.join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    common = stored(common.groupBy("host", "pages").agg(F.collect_list("key").alias("keys")), "common-texts")
+
+    def cut_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "tree"):
+            rows = zip(batch.column("tree").to_pylist(), batch.column("keys").to_pylist(), strict=True)
+            found = [prune(json.loads(tree), set(keys)) for tree, keys in rows]
+            found = pa.array([x and json.dumps(x, separators=(",", ":")) for x in found], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("pages"), found], names=["host", "pages", "tree"])
+
+    shapes = trees.join(common, "host").mapInArrow(cut_down, "host string, pages long, tree string").where("tree is not null")
+    shapes = shapes.groupBy("host", "pages", "tree").agg(F.count("*").alias("n"))
+    merged = _merge_groups(_merge_groups(shapes.withColumn("part", F.pmod(F.xxhash64("tree"), F.ceil(F.col("pages") / GROUP_PAGES)))))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("tree").to_pylist(), batch.column("pages").to_pylist(), strict=True)
+            keys = [sorted(constant_texts(json.loads(tree), max(LEAST_PAGES, LEAST_SHARE * n))) for tree, n in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(keys, pa.list_(pa.int64()))], names=["host", "keys"])
+
+    return merged.mapInArrow(choose, "host string, keys array<long>").where("size(keys) > 0")
 
 
 def extract_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:

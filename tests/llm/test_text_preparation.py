@@ -216,6 +216,15 @@ def test_copies_of_a_page_are_not_taken_for_template(spark):
     assert found == {i: "text {0}\n\nmore {0}".format(max(i, 8)) for i in range(12)}
 
 
+def test_template_on_some_pages_is_found_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "GROUP_PAGES", 10)
+    page = "<div>Our site</div>{1}<p>text {0}{2}"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<div><p>Offer</div>" * (i % 5 < 3), "<p>rare" * (i % 5 < 2))) for i in range(60)]
+    pages = spark.createDataFrame([*rows, (60, "http://a.example/odd", "<p>odd")], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages, ["page_id"]).collect()}
+    assert found == {i: f"text {i}" + "\n\nrare" * (i % 5 < 2) for i in range(60)} | {60: "odd"}
+
+
 def test_near_copies_match_brute_force_in_a_crowded_group(spark, monkeypatch):
     """Made-up variants of one text around the threshold, in tiles of a few texts."""
     monkeypatch.setattr(near_copies, "TILE_TEXTS", 20)
