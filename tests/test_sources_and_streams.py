@@ -333,3 +333,17 @@ def test_a_second_in_two_micro_batches_keeps_its_full_count(spark, scratch_dir):
     stream = sources.watch_parquet(spark, f"{scratch_dir}/in", feed.schema, max_files_per_trigger=1)
     jobs.driver_counts_to_text(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/out").collect()) == ["(9000,40)", "(9001,20)"]
+
+
+def test_landed_quotes_outlive_the_job_and_a_restart(spark, scratch_dir):
+    folder, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "progress"))
+    os.makedirs(folder)
+    for i, line in enumerate(["AAA,Jan 1 2000,1.5\nAAA,Jan 1 2000,1.5\n", "BBB,1 Jan,2.5\n"]):
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(line)
+        jobs.stock_quotes_stream(spark, folder, checkpoint, path=out).awaitTermination()
+    want = [("AAA", dt.date(2000, 1, 1), 1.5)] * 2 + [("BBB", None, 2.5)]
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == want
+    jobs.stock_quotes_stream(spark, folder, checkpoint + "-memory", "quotes_in_memory", "memory").awaitTermination()
+    assert sorted(map(tuple, spark.table("quotes_in_memory").collect())) == want
+    jobs.stock_quotes_stream(spark, folder, checkpoint + "-console", "quotes_shown", "console").awaitTermination()
