@@ -270,17 +270,21 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def document_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats, and a digest of what is left of it.
+    """What is left of each document without its repeats, and how much went.
 
-    One row per document: its UTF-8 bytes, the bytes removed, the runs they form
-    and the SHA-256 of the remaining bytes. A null text counts as empty.
+    One row per document: its UTF-8 bytes, the bytes removed, the runs they form,
+    the SHA-256 of the remaining bytes, and the remaining ``text``, without characters
+    of which only some bytes are left. A null text counts as empty.
     """
 
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cut in _cut(batches, "text"):
             digests = [hashlib.sha256(x[0]).hexdigest() for x in cut]
             numbers = [pa.array([x[k] for x in cut], pa.int64()) for k in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, pa.array(digests, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            text = pa.array([x[0].decode(errors="ignore") for x in cut], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, pa.array(digests, pa.string()), text], names=names)
 
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return _with_spans(documents, "doc_id", "text", MATCH_BYTES).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_spans(documents, "doc_id", "text", MATCH_BYTES).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
