@@ -33,6 +33,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_WORD = np.zeros(256, dtype=bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[32] = NOT_SPACE[9:14] = False
 BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _u64(BASE))
 
 
@@ -69,24 +71,27 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def _segments(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _segments(data: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Lower-cased stretches of about SEGMENT bytes that cut no word."""
     at = 0
     while at < len(data):
         end, step = min(at + SEGMENT, len(data)), 4096
-        while end < len(data) and IS_WORD[LOWER[data[end - 1]]]:
-            gaps = np.flatnonzero(~IS_WORD[LOWER[data[end : end + step]]])
+        while end < len(data) and letters[LOWER[data[end - 1]]]:
+            gaps = np.flatnonzero(~letters[LOWER[data[end : end + step]]])
             end = end + int(gaps[0]) + 1 if len(gaps) else min(end + step, len(data))
         yield at, LOWER[data[at:end]]
         at = end
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word of a text given as UTF-8 bytes."""
+def word_spans(data: np.ndarray, letters: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of a text given as UTF-8 bytes.
+
+    ``letters`` marks the lower-cased bytes that words consist of.
+    """
     parts = []
-    for at, low in _segments(data):
+    for at, low in _segments(data, letters):
         inside = np.zeros(len(low) + 2, dtype=bool)
-        inside[1:-1] = IS_WORD[low]
+        inside[1:-1] = letters[low]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
         parts.append((start + at, end + at, span_hashes(prefix_sums(low), start, end)))
