@@ -5,10 +5,11 @@ first. Two sets that overlap by 85 % must then share a run in their prefixes, th
 first 15 % or so. Texts that meet at a run are compared only if their sizes, the
 places of that run (what follows must suffice) and the spread of all their runs
 over 32 stretches of hash values allow the overlap. What remains is verified, each
-pair once. Runs that stand for the same texts are looked at once, at the first.
+pair once, and not at all if other links connect the two. Runs that stand for the
+same texts are looked at once, at the first.
 
 Where many texts meet, each is compared with the one that meets most others. Those
-that don't link with it are compared with the whole crowd, in tiles of many
+that end up in another group are compared with the whole crowd, in tiles of many
 texts against many, which return only as many links as they have texts. Texts with
 equal sets are one from the start.
 """
@@ -111,11 +112,22 @@ def _listed_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def _links_outside(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of the texts that don't link with the hub of their crowd, to all of the crowd."""
-    inside = links.union(links.select("b", "a")).toDF("node", "hub").withColumn("inside", F.lit(True))
-    named = crowds.join(inside, ["node", "hub"], "left").join(sets.select("node", F.size("bag").alias("size")), "node")
-    named = named.select("hub", "node", "size", (F.col("inside").isNull() & (F.col("node") != F.col("hub"))).alias("outside"))
+def _groups(links: DataFrame) -> DataFrame:
+    """The group (``root``) of every linked text, the roots themselves included."""
+    roots = connected_components(links)
+    return stored(roots.union(roots.select("root", "root")).distinct(), "groups")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with the flag ``apart``: no links connect texts ``a`` and ``b`` yet."""
+    pairs = pairs.join(groups.toDF(a, "root_a"), a, "left").join(groups.toDF(b, "root_b"), b, "left")
+    return pairs.withColumn("apart", ~F.coalesce(F.col("root_a") == F.col("root_b"), F.col(a) == F.col(b))).drop("root_a", "root_b")
+
+
+def _links_outside(crowds: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the texts outside the group of their crowd's hub, to all of the crowd."""
+    named = _apart(crowds, groups, "node", "hub").withColumnRenamed("apart", "outside")
+    named = named.join(sets.select("node", F.size("bag").alias("size")), "node")
     tiles = lambda texts, runs: F.greatest(F.ceil(texts / TILE_TEXTS), F.ceil(runs / TILE_RUNS))
     sizes = named.groupBy("hub").agg(
         tiles(F.count_if("outside"), F.sum(F.when(F.col("outside"), F.col("size")))).alias("rows"),
@@ -155,8 +167,7 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     id_type = docs.schema[id_col].dataType.simpleString()
     sketches = stored(texts.mapInArrow(sketch, f"id {id_type}, row long, size long, node long, prefix array<long>, spread array<int>"), "sketches")
-    chosen = sketches.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
-    nodes = stored(sketches.join(chosen, ["node", "row"]).dropDuplicates(["node"]), "nodes")
+    nodes = stored(sketches.where("node is not null").dropDuplicates(["node"]), "nodes")
 
     # Runs at which the same texts meet count once; the first of them tells most by its places.
     postings = nodes.select("node", F.posexplode("prefix").alias("at", "token"))
@@ -175,16 +186,22 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(wanted.join(nodes.select("node", "row"), "node"), "wanted")
-    of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").select("node", "text")
+    of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").dropDuplicates(["row"]).select("node", "text")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _all_runs(batches):
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], names=["node", "bag"])
 
-    sets = stored(of_text.mapInArrow(collect, "node long, bag array<long>").dropDuplicates(["node"]), "sets")
-    links = stored(_verified(pairs, sets, percent), "links")
-    edges = stored(links.union(_links_outside(crowds, links, sets, percent)), "edges")
-    roots = connected_components(edges).toDF("node", "root")
+    sets = stored(of_text.mapInArrow(collect, "node long, bag array<long>"), "sets")
+
+    # First each text meets one partner, the same for most of a group. That settles most pairs.
+    both = pairs.union(pairs.select("b", "a"))
+    first = both.groupBy("a").agg(F.min("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = stored(_verified(first, sets, percent), "links")
+    rest = _apart(pairs, _groups(links), "a", "b").where("apart").join(first, ["a", "b"], "left_anti").select("a", "b")
+    links = stored(links.union(_verified(rest, sets, percent)), "links")
+    links = stored(links.union(_links_outside(crowds, _groups(links), sets, percent)), "links")
+    roots = connected_components(links).toDF("node", "root")
     return sketches.join(roots, "node", "left").select("id", "size", F.coalesce("root", "node").alias("label"))
 
 
