@@ -450,3 +450,43 @@ def redelivered_rides(feed: DataFrame) -> DataFrame:
 
 def redelivered_rides_job(spark: SparkSession, folder: str) -> DataFrame:
     return redelivered_rides(read_table(spark, folder, "ride_feed"))
+
+
+TRIP_COLUMNS = ("driver_id", "taxi_id", "passenger_cnt", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat")
+
+
+def ride_trips(events: DataFrame) -> DataFrame:
+    """One row per ride, from its START and END events in whatever order they arrived.
+
+    Of several events of a kind the one with the smallest ``msg_id`` counts, so
+    redeliveries add nothing. A ride without an END takes its columns from the START,
+    with a null ``end_time``. ``trip_seconds`` may be negative if the feed is wrong.
+    """
+    event = F.struct("msg_id", *TRIP_COLUMNS)
+    ends = events.groupBy("ride_id").agg(
+        F.min(F.when(~F.col("is_start"), event)).alias("end"), F.min(F.when(F.col("is_start"), event)).alias("start")
+    )
+    both, known = F.col("end").isNotNull() & F.col("start").isNotNull(), F.coalesce("end", "start")
+    trips = ends.select("ride_id", both.alias("complete"), *[known[c].alias(c) for c in TRIP_COLUMNS if c != "end_time"], F.col("end.end_time").alias("end_time"))
+    seconds = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+    return trips.select(
+        "ride_id", "complete", "driver_id", "taxi_id", "passenger_cnt", "start_time", "end_time", seconds.alias("trip_seconds"),
+        "start_lon", "start_lat", "end_lon", "end_lat",
+    )
+
+
+def ride_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ride_trips(ride_events(_feed(spark, folder)))
+
+
+RIDE_TRIPS_SQL = f"""
+WITH f AS (
+  SELECT * FROM ({_VALID_RIDES}) QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY msg_id) = 1
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY ride_id) = 2 AS complete FROM f
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY is_start) = 1
+)
+SELECT ride_id, complete, driver_id, taxi_id, passenger_cnt, start_time, CASE WHEN NOT is_start THEN end_time END AS end_time,
+  CASE WHEN NOT is_start THEN epoch(end_time)::BIGINT - epoch(start_time)::BIGINT END AS trip_seconds, start_lon, start_lat, end_lon, end_lat
+FROM r
+"""

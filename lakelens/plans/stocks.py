@@ -5,7 +5,7 @@ Columns: symbol, quote_date (text such as 'Jan 1 2000'), price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelens.functions import dates
@@ -51,6 +51,27 @@ def split_good_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def monthly_returns(quotes: DataFrame) -> DataFrame:
+    """Per symbol and month: closing price, lowest and highest price, and return since the last close.
+
+    A day's price is the mean of its distinct prices. Months without a price are
+    skipped, so a return may span several. It is null for a symbol's first month and
+    after a close of 0. Quotes without a date or a finite price are left out.
+    """
+    priced = with_parsed_dates(quotes).where("actual_date is not null and price is not null and not isnan(price) and abs(price) != double('infinity')")
+    daily = priced.select("symbol", "actual_date", "price").distinct().groupBy("symbol", "actual_date").agg(F.avg("price").alias("price"))
+    months = daily.groupBy("symbol", F.trunc("actual_date", "month").alias("month")).agg(
+        F.max_by("price", "actual_date").alias("close"), F.min("price").alias("low"), F.max("price").alias("high")
+    )
+    # One row for each month of a symbol is left, however many quotes it has.
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("month"))
+    return months.withColumn("monthly_return", F.try_divide("close", before) - 1)
+
+
+def stock_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_returns(_quotes(spark, folder))
+
+
 # ---- the reports restated in plain SQL over a ``stock_quotes`` view, for checking ----
 
 STOCK_SYMBOL_COUNT_SQL = "SELECT count(*) AS n FROM stock_quotes WHERE symbol = 'QXRT'"
@@ -64,3 +85,13 @@ SELECT symbol, quote_date, price,
             THEN try_strptime(quote_date, '%b %d %Y')::DATE END AS actual_date
 FROM stock_quotes
 """
+STOCK_MONTHLY_RETURNS_SQL = f"""
+WITH d AS (
+  SELECT symbol, actual_date, avg(DISTINCT price) AS price FROM ({STOCK_DATES_PARSED_SQL})
+  WHERE actual_date IS NOT NULL AND isfinite(price) GROUP BY ALL
+), m AS (
+  SELECT symbol, date_trunc('month', actual_date)::DATE AS month, arg_max(price, actual_date) AS close, min(price) AS low, max(price) AS high
+  FROM d GROUP BY ALL
+)
+SELECT *, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY month), 0) - 1 AS monthly_return FROM m
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions import dates, text
 from lakelens.operators import aggregates
+from lakelens.operators.sessions import session_starts
 from lakelens.session import cut_lineage
 from lakelens.tables import read_table, spread_for_cpu
 
@@ -463,3 +464,43 @@ def late_log_lines(lines: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
 
 def late_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_log_lines(read_table(spark, folder, "access_lines"))
+
+
+def visitor_sessions(lines: DataFrame, silence: int = 1800) -> DataFrame:
+    """Visits per client address: first and last request, number of requests and of distinct URLs.
+
+    A visit ends when its visitor is silent for more than ``silence`` seconds of event
+    time. Equal lines are copies shipped again and count once. Lines that do not
+    parse, or have no address or event time, belong to no visit.
+    """
+    parsed = with_event_time(with_log_fields(lines.select("line").distinct()))
+    url = request_url(F.col("request"), strict=False).alias("url")
+    # One row for each address, second and URL: a busy visitor is thinned out before any join.
+    hits = cut_lineage(parsed.groupBy("ip", "event_time", url).agg(F.count(F.lit(1)).alias("requests")))
+    hits = hits.where("ip != '' and event_time is not null")
+    visits = hits.join(session_starts(hits, ["ip"], "event_time", silence), ["ip", "event_time"])
+    return visits.groupBy("ip", F.col("session_start").alias("visit_start")).agg(
+        F.max("event_time").alias("visit_end"), F.sum("requests").alias("requests"), F.count_distinct("url").alias("urls")
+    )
+
+
+def visitor_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(read_table(spark, folder, "access_lines"))
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT min(line_id) AS line_id FROM access_lines GROUP BY line
+), e AS (
+  SELECT p.ip, t.event_time, q.url
+  FROM r JOIN ({_PARSED_CHECK}) p USING (line_id) JOIN ({ACCESS_LOG_EVENT_TIME_SQL}) t USING (line_id)
+    JOIN ({ACCESS_LOG_REQUESTS_SQL}) q USING (line_id)
+  WHERE p.matched AND p.ip <> '' AND t.event_time IS NOT NULL
+), g AS (
+  SELECT *, event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) <= INTERVAL 1800 SECOND AS goes_on FROM e
+), v AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM g
+)
+SELECT ip, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests, count(DISTINCT url) AS urls
+FROM v GROUP BY ip, visit
+"""
