@@ -15,7 +15,7 @@ MONTH_ALTERNATION = "|".join(MONTH_ABBREVIATIONS)
 
 # Quote dates such as 'Jan 1 2000': month abbreviation, day, four-digit year.
 QUOTE_DATE_PATTERN = "MMM d yyyy"
-QUOTE_DATE_SHAPE = rf"^({MONTH_ALTERNATION}) \d{{1,2}} \d{{4}}$"
+QUOTE_DATE_SHAPE = rf"^({MONTH_ALTERNATION}) \d{{1,2}} \d{{4}}\z"
 
 DEFAULT_PIVOT = 24
 
@@ -38,7 +38,7 @@ def _month_number(month: Column) -> Column:
 
 
 # Day-month-year text: 1-2 digit day, English or numeric month, 2 or 4 digit year.
-DAY_MONTH_YEAR_SHAPE = rf"^\d{{1,2}}-({MONTH_ALTERNATION}|\d{{1,2}})-(\d{{2}}|\d{{4}})$"
+DAY_MONTH_YEAR_SHAPE = rf"^\d{{1,2}}-({MONTH_ALTERNATION}|\d{{1,2}})-(\d{{2}}|\d{{4}})\z"
 
 
 def clean_day_month_year(c, pivot=DEFAULT_PIVOT) -> Column:
@@ -104,7 +104,7 @@ def age_in_years(day: Column, as_of: Column) -> Column:
 
 
 # Bracketed access-log dates: dd/MMM/yyyy:HH:mm:ss followed by a space and a zone.
-LOG_DATE_SHAPE = rf"^\[(\d{{2}}/({MONTH_ALTERNATION})/\d{{4}}:\d{{2}}:\d{{2}}:\d{{2}}) [^ \]]+\]$"
+LOG_DATE_SHAPE = rf"^\[(\d{{2}}/({MONTH_ALTERNATION})/\d{{4}}:\d{{2}}:\d{{2}}:\d{{2}}) [^ \]]+\]\z"
 LOG_DATE_PATTERN = "dd/MMM/yyyy:HH:mm:ss"
 
 

@@ -21,7 +21,7 @@ from lakelens.functions import dates, text
 from lakelens.operators import aggregates
 from lakelens.operators.sessions import session_starts
 from lakelens.session import cut_lineage
-from lakelens.tables import read_table, spread_for_cpu
+from lakelens.tables import read_table
 
 # Combined log format: optional IPv4 host, client, user, [date], "request",
 # three-digit status, bytes, "referer", "agent"; single spaces, whole line.
@@ -40,17 +40,6 @@ ERROR_STATUS = 0
 MISSING_URL = "[error]"
 
 
-def parse_fields(line: Column) -> tuple[Column, dict[str, Column]]:
-    """(matched, {field: text}) for a log line column; fields are null when unmatched.
-
-    Column-level form for use inside one projection. ``with_log_fields`` is the
-    faster table-level form: it evaluates the regex once per line.
-    """
-    matched = line.rlike(ACCESS_LOG_PATTERN)
-    parts = _split_groups(line)
-    return matched, _fields_from(line, matched, parts)
-
-
 def _split_groups(line: Column) -> Column:
     joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, _SEP.join(f"${i}" for i in range(1, 10)))
     return F.split(joined, _SEP, -1)
@@ -210,10 +199,29 @@ def url_hits_per_second(lines: DataFrame, time_col: str = "received_at") -> Data
 
 
 def sliding_top_urls(
-    lines: DataFrame, time_col: str = "received_at", window_seconds: int = 300, k: int = 10
+    lines: DataFrame, time_col: str = "received_at", window_seconds: int = 300, k: int = 10, block_seconds: int = 3600
 ) -> DataFrame:
     """The ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second."""
-    return top_urls_per_window(url_hits_per_second(lines, time_col), window_seconds, k)
+    return top_urls_per_window(url_hits_per_second(lines, time_col), window_seconds, k, block_seconds)
+
+
+def _changes(hits: DataFrame, window_seconds: int, block_seconds: int) -> DataFrame:
+    """How much a URL's hits in the window change (``d``) at each window end ``at``, by time block.
+
+    A hit at second s enters the windows that end at s+1 and leaves those that end at
+    s+window+1. What is in the window when a block begins enters that block anew.
+    """
+    block, enter = F.lit(block_seconds), F.col("sec") + 1
+    leave = enter + window_seconds
+    enter_block, leave_block = F.floor(enter / block), F.floor(leave / block)
+    point = lambda blk, at, d: F.struct(blk.alias("blk"), at.alias("at"), d.alias("d"))
+    points = F.array(
+        point(enter_block, enter, F.col("c")),
+        point(leave_block, leave, -F.col("c")),
+        F.when(leave_block != enter_block, point(leave_block, leave_block * block, F.col("c"))),
+    )
+    points = hits.select("uid", F.explode(F.array_compact(points)).alias("x")).select("uid", "x.*")
+    return points.groupBy("uid", "blk", "at").agg(F.sum("d").alias("d"))
 
 
 def top_urls_per_window(
@@ -221,74 +229,46 @@ def top_urls_per_window(
 ) -> DataFrame:
     """From hits per second (``url_hits_per_second``), the ``k`` most-hit URLs of every ``window_seconds`` window ending on each whole second.
 
-    A line at second s belongs to the windows ending at e = s+1 .. s+window.
-    Rather than copying every count into each of its windows and summing the
-    copies, the plan tracks where a URL's count changes:
+    The ranking can only change where the hits of some URL change, so URLs are
+    ranked at those moments alone, and the best are written out for every second
+    until the next one:
 
-    1. number the distinct URLs in binary order, so the heavy steps carry longs (URLs can run to thousands of
+    1. distinct URLs are numbered in binary order, so the heavy steps carry longs (URLs can run to thousands of
        characters) and the tie-break on URL becomes a tie-break on the number;
-    2. each count enters the windows at s+1 and leaves at s+window+1; these
-       change points are summed per (url, time block, instant) and a running
-       sum per (url, block) gives the URL's hits on each stretch of window ends
-       where it is constant. Blocks keep a busy URL spread over many tasks;
-       a count still inside the window when its block ends is carried into the
-       next block as an opening change point;
-    3. every stretch is expanded to its window ends - one row per (window end,
-       url) with hits, nothing left to sum. Each task first drops what can't be
-       among its own ``k`` best of a window; the rest is ranked by window end.
-
-    The work is proportional to the (window end, url) pairs with hits, which
-    for a URL seen every second is window-times smaller than copying counts.
+    2. the moments at which anything changes are numbered within each time block,
+       of which there are at most ``block_seconds``;
+    3. a running sum per URL and block gives its hits from one of its changes to the
+       next, as a range of moments. Blocks keep a busy URL spread over many tasks.
     """
     if window_seconds >= block_seconds:
         raise ValueError("block_seconds must exceed window_seconds")
-    url_ids = cut_lineage(
-        per_second.select("url").distinct().orderBy("url").withColumn("uid", F.monotonically_increasing_id())
-    )
-    keyed = per_second.join(url_ids, "url").select("sec", "uid", "c")
-
-    block = F.lit(block_seconds)
-    enter = F.col("sec") + 1
-    leave = F.col("sec") + window_seconds + 1
-    enter_block = F.floor(enter / block)
-    leave_block = F.floor(leave / block)
-    change = F.explode(
-        F.array(
-            F.struct(enter_block.alias("blk"), enter.alias("at"), F.col("c").alias("d")),
-            F.struct(leave_block.alias("blk"), leave.alias("at"), (-F.col("c")).alias("d")),
-            F.when(
-                leave_block != enter_block,
-                F.struct(leave_block.alias("blk"), (leave_block * block).alias("at"), F.col("c").alias("d")),
-            ),
-        )
-    )
-    changes = (
-        keyed.select("uid", change.alias("ev"))
-        .where(F.col("ev").isNotNull())
-        .select("uid", "ev.blk", "ev.at", "ev.d")
-        .groupBy("uid", "blk", "at")
-        .agg(F.sum("d").alias("d"))
+    per_second = cut_lineage(per_second)
+    url_ids = cut_lineage(per_second.select("url").distinct().orderBy("url").withColumn("uid", F.monotonically_increasing_id()))
+    changes = cut_lineage(_changes(per_second.join(url_ids, "url").select("sec", "uid", "c"), window_seconds, block_seconds))
+
+    in_block = Window.partitionBy("blk").orderBy("at")
+    moments = changes.select("blk", "at").distinct().select(
+        "blk",
+        "at",
+        F.row_number().over(in_block).alias("n"),
+        F.coalesce(F.lead("at").over(in_block), (F.col("blk") + 1) * block_seconds).alias("until"),
+        F.count(F.lit(1)).over(Window.partitionBy("blk")).alias("last"),
     )
-    along = Window.partitionBy("uid", "blk").orderBy("at")
-    stretches = changes.select(
+    along = Window.partitionBy("uid", "blk").orderBy("n")
+    stretches = changes.join(moments, ["blk", "at"]).select(
         "uid",
-        F.col("at").alias("start"),
-        F.coalesce(F.lead("at").over(along), (F.col("blk") + 1) * block).alias("stop"),
+        "blk",
+        "n",
+        F.coalesce(F.lead("n").over(along) - 1, "last").alias("stop"),
         F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
-    ).where(F.col("hits") > 0)
-    hits = stretches.select(
-        F.explode(F.sequence(F.col("start"), F.col("stop") - 1)).alias("end_sec"), "uid", "hits"
-    )
-    ranked = hits.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("end_sec").orderBy(F.col("hits").desc(), F.col("uid").asc())),
-    ).where(F.col("rank") <= k)
-    return ranked.join(url_ids, "uid").select(
-        F.timestamp_seconds(F.col("end_sec")).alias("window_end"),
-        "url",
-        "hits",
-        F.col("rank").cast("int").alias("rank"),
     )
+    hits = stretches.where(F.col("hits") > 0).select("uid", "blk", "hits", F.explode(F.sequence("n", "stop")).alias("n"))
+    best = F.row_number().over(Window.partitionBy("blk", "n").orderBy(F.col("hits").desc(), "uid"))
+    ranked = hits.withColumn("rank", best).where(F.col("rank") <= k).join(moments, ["blk", "n"]).join(url_ids, "uid")
+    # The rows written out outnumber those read here by far, which adaptive execution can't foresee.
+    ranked = ranked.repartition(int(per_second.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ends = ranked.select("url", "hits", "rank", F.explode(F.sequence("at", F.col("until") - 1)).alias("end"))
+    return ends.select(F.timestamp_seconds("end").alias("window_end"), "url", "hits", F.col("rank").cast("int").alias("rank"))
 
 
 def distinct_hosts_sketch(lines: DataFrame, lgs=(4, 18)) -> DataFrame:
@@ -307,7 +287,7 @@ def distinct_hosts_sketch(lines: DataFrame, lgs=(4, 18)) -> DataFrame:
         F.col("lg").cast("int").alias("lg"),
         F.col("estimate").cast("long").alias("estimate"),
         F.col("exact").cast("long").alias("exact"),
-        (F.abs(F.col("estimate") - F.col("exact")) / F.col("exact")).alias("rel_error"),
+        F.try_divide(F.abs(F.col("estimate") - F.col("exact")), "exact").alias("rel_error"),
     )
 
 
@@ -315,7 +295,7 @@ def distinct_hosts_sketch(lines: DataFrame, lgs=(4, 18)) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, folder, "access_lines"))
+    return read_table(spark, folder, "access_lines")
 
 
 def access_log_table_job(spark: SparkSession, folder: str) -> DataFrame:

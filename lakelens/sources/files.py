@@ -85,18 +85,25 @@ def read_csv(
     infer_schema: bool = False,
     mode: str = "PERMISSIVE",
     missing_ok: bool = False,
+    multi_line: bool = False,
+    line_sep: str = "\n",
 ) -> DataFrame:
-    """Read CSV or TSV.
+    """Read CSV or TSV, with quotes doubled inside quoted values.
 
     With ``schema`` the columns are taken by position. ``missing_ok`` turns a
     missing path into an empty table of ``schema``; every other failure still
-    raises.
+    raises. ``multi_line`` is needed where values hold line breaks. Spark then reads
+    each file in one task, so such files should be of bounded size. Lines end in
+    ``line_sep`` and nothing else.
     """
     reader = (
         spark.read.option("header", str(header).lower())
         .option("sep", sep)
         .option("nullValue", null_value)
         .option("mode", mode)
+        .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
+        .option("lineSep", line_sep)
     )
     if date_format:
         reader = reader.option("dateFormat", date_format)
@@ -118,14 +125,20 @@ def write_csv(
     sep: str = ",",
     header: bool = True,
     mode: str = "overwrite",
+    null_value: str = "",
+    rows_per_file: int | None = None,
 ) -> None:
-    """Write delimited text with a header line per file; nulls become empty fields.
+    """Write delimited text with a header line per file; nulls become ``null_value``.
 
     Leading and trailing spaces of values are kept (Spark trims them on write
-    by default).
+    by default). Empty values are quoted; a ``null_value`` of its own tells nulls from
+    them on reading. ``rows_per_file`` bounds files that are read with ``multi_line``.
     """
     (
         df.write.mode(mode)
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("maxRecordsPerFile", str(rows_per_file or 0))
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", "false")

@@ -18,8 +18,11 @@ def _capped(reader, max_files_per_trigger: int | None):
 
 
 def watch_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files (gzip included) appearing in ``folder``; one ``value`` column."""
-    return _capped(spark.readStream, max_files_per_trigger).text(folder)
+    """Lines of text files (gzip included) appearing in ``folder``; one ``value`` column.
+
+    Only a line feed ends a line; a carriage return is part of it.
+    """
+    return _capped(spark.readStream, max_files_per_trigger).option("lineSep", "\n").text(folder)
 
 
 def watch_csv(
@@ -30,8 +33,12 @@ def watch_csv(
     header: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """CSV files appearing in ``folder``, typed by the declared ``schema`` by position."""
+    """CSV files appearing in ``folder``, typed by the declared ``schema`` by position.
+
+    Quoted values may hold line breaks, so one task reads each file; lines end in a line feed.
+    """
     reader = _capped(spark.readStream, max_files_per_trigger).schema(schema).option("header", str(header).lower())
+    reader = reader.option("multiLine", "true").option("lineSep", "\n").option("escape", '"')
     if date_format:
         reader = reader.option("dateFormat", date_format)
     return reader.csv(folder)

@@ -20,11 +20,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
-
-
-def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deal rows over ``partitions`` tasks, for heavy row work on a few large splits.
-
-    Without a number, which is the default in all jobs, the scan's own splits stay.
-    """
-    return df.repartition(partitions) if partitions else df

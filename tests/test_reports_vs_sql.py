@@ -59,6 +59,10 @@ CASES = {
     "stock_symbol_count": (stocks.stock_symbol_count, stocks.STOCK_SYMBOL_COUNT_SQL),
     "cheapest_stock_quote": (stocks.cheapest_stock_quote, stocks.CHEAPEST_STOCK_QUOTE_SQL),
     "stock_dates_parsed": (stocks.stock_dates_parsed, stocks.STOCK_DATES_PARSED_SQL),
+    "stock_monthly_returns": (stocks.stock_monthly_returns, stocks.STOCK_MONTHLY_RETURNS_SQL),
+    "staff_register": (payroll_jobs.staff_register, payroll.STAFF_REGISTER_SQL),
+    "visitor_sessions": (weblogs.visitor_sessions_job, weblogs.VISITOR_SESSIONS_SQL),
+    "ride_trips": (rides.ride_trips_job, rides.RIDE_TRIPS_SQL),
     "hires_in_window": (payroll_jobs.hires_in_window, payroll.HIRES_IN_WINDOW_SQL),
     "avg_pay_by_department": (payroll_jobs.avg_pay_by_department, payroll.AVG_PAY_BY_DEPARTMENT_SQL),
     "best_paying_department": (payroll_jobs.best_paying_department, payroll.BEST_PAYING_DEPARTMENT_CHECK_SQL),
