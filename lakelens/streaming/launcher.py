@@ -76,16 +76,12 @@ def run(
     when = {"trigger": trigger, "available_now": available_now}
 
     if on_rides and sink != "console":
-        hour = lambda time: F.floor(F.unix_seconds(F.col(time)) / jobs.HOUR)
 
-        def whole_hours(events: DataFrame, touched: DataFrame) -> DataFrame:
-            hours = touched.select("hour").distinct()
-            rows = report(events.join(hours, "hour", "left_semi").drop("hour", "micro_batch"))
-            rows = rows.withColumn("hour", hour("batch_time"))
+        def rows(events: DataFrame) -> DataFrame:
+            rows = report(events).withColumn("hour", jobs.hour_of(F.unix_seconds("batch_time")))
             return _as_line(rows) if sink == "text" else rows
 
-        events = lambda batch: rides.ride_events(batch).withColumn("hour", hour("received_at"))
-        return jobs.from_all_parts(stream, events, whole_hours, results, checkpoint, sink, **when)
+        return jobs.whole_hours(stream, rows, results, checkpoint, sink, **when)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = report(rides.ride_events(batch) if on_rides else batch)
