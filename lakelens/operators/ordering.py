@@ -25,7 +25,8 @@ def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
 def with_positions(df: DataFrame, order: Sequence[Column], alias: str = "pos") -> DataFrame:
     """Add a 1-based position in the given global order, gap-free.
 
-    Returned rows are in position order.
+    Returned rows are in position order: they come from the stored partitions of the
+    one sort, one after the other, so no second sort is needed.
     """
     sorted_df = df.orderBy(*order).withColumn("__part", F.spark_partition_id()).withColumn(
         "__rid", F.monotonically_increasing_id()
@@ -43,7 +44,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], alias: str = "pos") -
     numbered = sorted_df.join(F.broadcast(offsets), "__part").withColumn(
         alias, F.col("__offset") + (F.col("__rid") - F.col("__first")) + F.lit(1)
     )
-    return numbered.drop("__part", "__rid", "__offset", "__first").orderBy(alias)
+    return numbered.drop("__part", "__rid", "__offset", "__first")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_alias: str = "rank") -> DataFrame:

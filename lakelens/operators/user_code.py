@@ -48,28 +48,36 @@ def combine_by_key(
 
     ``combine`` turns a batch of input rows into partial rows, one per key in the
     batch. ``merge`` turns partial rows into one row per key. Both take and return
-    pandas frames holding the key columns. Each partition merges as it reads and
-    ships one partial per key, so a hot key sends no more rows than there are
-    partitions; the partials of a key are then merged the same way. A task holds
-    one row for each of its keys. ``merge`` has to be associative.
+    pandas frames holding the key columns; ``merge`` has to be associative. Partial
+    rows are sorted by key and merged as they come, first within each partition and
+    then across them. So a task holds one batch and one key's partial row however
+    many keys it has, each row is merged once, and a hot key sends no more
+    rows than there are partitions.
     """
 
     ship_package(df.sparkSession)
+    keys = list(keys)
 
-    def running(first: Callable[[pd.DataFrame], pd.DataFrame]):
-        def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            held = None
-            for pdf in batches:
-                if len(pdf):
-                    part = first(pdf)
-                    held = part if held is None else merge(pd.concat([held, part], ignore_index=True))
-            if held is not None:
-                yield held
-
-        return merged
+    def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield combine(pdf)
 
-    partial = df.mapInPandas(running(combine), schema)
-    return partial.repartition(*keys).mapInPandas(running(merge), schema)
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the last key's partial row, which the next batch may continue
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            last = pdf[keys].iloc[-1]
+            rows = merge(pdf if held is None else pd.concat([held, pdf], ignore_index=True))
+            goes_on = ((rows[keys] == last) | (rows[keys].isna() & last.isna())).all(axis=1)
+            held = rows[goes_on]
+            yield rows[~goes_on]
+        if held is not None:
+            yield held
+
+    partial = df.mapInPandas(combined, schema).sortWithinPartitions(*keys).mapInPandas(merged, schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(merged, schema)
 
 
 def vectorized_function(fn: Callable[..., pd.Series], return_type: str):
