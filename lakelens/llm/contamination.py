@@ -26,6 +26,7 @@ from lakelens.session import ship_package
 from lakelens.tables import read_tables
 
 WINDOW_WORDS = 10
+LEAST_ITEM_WORDS = 5  # shorter items don't cost a document its place
 BLOCK_WORDS = 2_000_000  # benchmark words searched in one pass
 STRETCH = 64  # words that one starting point covers
 
@@ -240,7 +241,13 @@ def document_contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with their columns as they were."""
-    marked = mark_contamination(docs, benchmark, docs.columns)
-    return marked.where("n_hit = 0").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """The documents without any benchmark passage, with their columns as they were.
+
+    Items of fewer than ``least_words`` words are passed over: a text isn't
+    contaminated because it holds an answer such as "yes". Columns may have any names.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    marked = mark_contamination(plain, benchmark.where(F.size(words) >= least_words), plain.columns, text_col=f"c{docs.columns.index(text_col)}")
+    return marked.where("n_hit = 0").select(*plain.columns).toDF(*docs.columns)

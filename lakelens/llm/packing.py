@@ -18,7 +18,7 @@ import heapq
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,16 @@ PIECE = 512  # longest piece of what is left of a document after whole sequences
 BLOCK = 1024  # pieces shared out together
 
 
-def byte_level_encoder(vocabulary: str):
-    """Encoder for a byte-level BPE vocabulary in the JSON format of ``tokenizers``.
+def byte_level_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """Function from text to token ids, for a byte-level BPE vocabulary in the JSON format of ``tokenizers``.
 
     Byte-level vocabularies number their tokens in merge order, so the token
     table serves as merge ranks, and the ids are those of the ``tokenizers``
-    library at about five times its speed.
+    library at about five times its speed. That library itself takes over where the
+    fast encoder gives up, as on a million spaces in a row.
     """
     import tiktoken
+    import tokenizers
 
     model = json.loads(vocabulary)
     special = {x["content"]: x["id"] for x in model["added_tokens"]}
@@ -52,7 +54,16 @@ def byte_level_encoder(vocabulary: str):
     to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in model["model"]["vocab"].items() if token not in special}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    fast, slow = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # too long a run for the pattern's matcher
+            slow[:] = slow or [tokenizers.Tokenizer.from_str(vocabulary)]
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
 
 
 def share_out(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -142,7 +153,7 @@ def pack_documents(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(vocabulary.value)
+        encode = byte_level_encoder(vocabulary.value)
         next_sequence = TaskContext.get().partitionId() << 40
         doc_type = None
         waiting: list[tuple] = []  # pieces that are not packed yet
@@ -169,7 +180,7 @@ def pack_documents(
             out = []
             doc_type = batch.column(id_col).type
             for doc, text in zip(batch.column(id_col).to_pylist(), batch.column(text_col).to_pylist(), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 whole = len(ids) // capacity * capacity
                 cuts = [*range(0, whole, capacity), *range(whole, len(ids), PIECE), len(ids)]
                 for start, end in zip(cuts, cuts[1:], strict=False):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,7 +38,7 @@ LEAST_SHARE = 0.5  # and this share of the host's different pages
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|math|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
@@ -61,6 +62,8 @@ CLOSES = {x: frozenset(["p"]) for x in BLOCKS} | {
     "li": frozenset(["p", "li"]), "dt": frozenset(["p", "dt", "dd"]), "dd": frozenset(["p", "dt", "dd"]),
     "tr": frozenset(["p", "td", "th", "tr"]), "td": frozenset(["p", "td", "th"]), "th": frozenset(["p", "td", "th"]),
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+DEEPEST = 200  # elements nested deeper than this lend their text to the one at this depth
 CONTAINERS = frozenset("article aside blockquote body div dl fieldset figure footer form header main nav ol section table ul".split())
 
 
@@ -84,9 +87,10 @@ def _names_other_parts(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if found.get("role", "").lower() in LEFT_OUT_ROLES:
         return True
-    if tag in ("body", "html", "main") or tag == "header":
+    if tag in ("body", "html", "main", "article", "header"):
         return False
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()
+    names = re.sub(r"(?<!\S)(?:has|with|no|without)[-_ ]\S+", "", names)  # tells what stands beside or within the element
     return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
@@ -94,17 +98,23 @@ def parse_page(html: str) -> Node:
     """The tree of blocks of a page that may belong to its article."""
     root = Node("#page")
     stack, words, skip = [root], [], 0  # skip: depth of the element that is left out, or 0
+    opened: dict[str, int] = defaultdict(int)  # open elements by tag
 
     def end_block() -> None:
         if words:
             text = " ".join(entities.unescape("".join(words)).split())
             words.clear()
             if text:
-                stack[-1].children.append(Node("#text", text))
+                stack[skip - 1].children.append(Node("#text", text))
 
     def close(depth: int) -> None:
         nonlocal skip
-        end_block()
+        ends = False
+        for x in stack[depth:]:
+            opened[x.tag] -= 1
+            ends = ends or x.tag in BLOCKS
+        if ends and (not skip or depth <= skip):
+            end_block()
         del stack[depth:]
         if depth <= skip:
             skip = 0
@@ -121,33 +131,35 @@ def parse_page(html: str) -> Node:
         if tag == "br":
             words.append(" ")
         elif slash:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    close(depth) if tag in BLOCKS or depth <= skip else None
-                    if tag not in BLOCKS and depth < len(stack):
-                        stack[depth].tag = "#closed"
+                    close(depth)
                     break
                 if stack[depth].tag in CONTAINERS and tag not in CONTAINERS:
                     break
         else:
             block = tag in BLOCKS
             if block:
-                end_block()
-                for depth in range(len(stack) - 1, 0, -1):
+                if not skip:
+                    end_block()
+                for depth in range(len(stack) - 1, 0, -1) if len(stack) < DEEPEST or any(opened[x] for x in CLOSES[tag]) else ():
                     if stack[depth].tag in CLOSES[tag]:
                         close(depth)
                     elif stack[depth].tag in CONTAINERS:
                         break
             if tag in VOID:
                 continue
-            left_out = not skip and _names_other_parts(tag, attributes, any(x.tag in ("article", "main") for x in stack))
-            if block or left_out:
-                if left_out:
-                    end_block()
+            inside = opened["article"] or opened["main"]
+            left_out = not skip and _names_other_parts(tag, attributes, bool(inside))
+            if block or left_out or skip:
                 node = Node(tag)
                 if not skip and not left_out:
-                    stack[-1].children.append(node)
+                    if len(stack) < DEEPEST or tag in ("article", "main") and not inside:
+                        stack[-1].children.append(node)
+                    else:
+                        node.children = stack[-1].children
                 stack.append(node)
+                opened[tag] += 1
                 if left_out:
                     skip = len(stack) - 1
     end_block()
@@ -242,8 +254,9 @@ def merge_trees(a: list, b: list) -> list:
 
 
 def constant_texts(tree: list, least: float) -> set[int]:
-    """Hashes of the texts whose node is on at least so many pages."""
-    return set().union({tree[1]} if tree[1] and tree[3] >= least else (), *(constant_texts(x, least) for x in tree[2]))
+    """Hashes of the texts whose node is on at least so many pages, but for headings, which articles share."""
+    own = {tree[1]} if tree[1] and tree[3] >= least else ()
+    return set().union(own, *(constant_texts(x, least) for x in tree[2] if tree[0] not in HEADINGS))
 
 
 def _merge_groups(trees: DataFrame) -> DataFrame:
