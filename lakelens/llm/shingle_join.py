@@ -4,12 +4,11 @@ A text is the set of its runs of four words. All runs have one order, the rarest
 first. Two sets that overlap by 85 % must then share a run in their prefixes, the
 first 15 % or so. Texts that meet at a run are compared only if their sizes, the
 places of that run (what follows must suffice) and the spread of all their runs
-over 32 stretches of hash values allow the overlap. What remains is verified, each
-pair once, and not at all if other links connect the two. Runs that stand for the
-same texts are looked at once, at the first.
+over stretches of hash values allow the overlap. What remains is verified, each
+pair once. Runs that stand for the same texts are looked at once, at the first.
 
 Where many texts meet, each is compared with the one that meets most others. Those
-that end up in another group are compared with the whole crowd, in tiles of many
+that don't link with it are compared with the whole crowd, in tiles of many
 texts against many, which return only as many links as they have texts. Texts with
 equal sets are one from the start.
 """
@@ -112,22 +111,41 @@ def _listed_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """The group (``root``) of every linked text, the roots themselves included."""
-    roots = connected_components(links)
-    return stored(roots.union(roots.select("root", "root")).distinct(), "groups")
+def may_overlap(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose runs spread alike over many stretches of hash values, more of them for longer texts.
+
+    Two sets differ by at least as many runs as their counts per stretch do.
+    """
+    for x in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("counts").alias(f"counts_{x}")), x)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("counts_a").to_pylist(), batch.column("counts_b").to_pylist(), batch.column("most").to_pylist(), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([count_difference(x, y) <= most for x, y, most in rows], pa.bool_()))
+
+    most = (F.col("size_a") + F.col("size_b") - 2 * _least_shared(percent)).alias("most")
+    return pairs.select("a", "b", "counts_a", "counts_b", most).mapInArrow(run, "a long, b long")
+
+
+def count_runs(runs: np.ndarray) -> bytes:
+    """How many runs fall in each stretch, at most 255; a stretch holds 16 or fewer on average."""
+    stretches = max(STRETCHES, 1 << (len(runs) >> 4).bit_length())
+    return np.minimum(np.bincount((runs & _u64(stretches - 1)).astype(np.int64), minlength=stretches), 255).astype(np.uint8).tobytes()
 
 
-def _apart(pairs: DataFrame, groups: DataFrame, a: str, b: str) -> DataFrame:
-    """``pairs`` with the flag ``apart``: no links connect texts ``a`` and ``b`` yet."""
-    pairs = pairs.join(groups.toDF(a, "root_a"), a, "left").join(groups.toDF(b, "root_b"), b, "left")
-    return pairs.withColumn("apart", ~F.coalesce(F.col("root_a") == F.col("root_b"), F.col(a) == F.col(b))).drop("root_a", "root_b")
+def count_difference(x: bytes, y: bytes) -> int:
+    """A number that the runs in which two sets differ can't stay below, from their counts."""
+    few = min(len(x), len(y))
+    x, y = (np.minimum(np.frombuffer(c, dtype=np.uint8).reshape(-1, few).sum(axis=0, dtype=np.int64), 255) for c in (x, y))
+    return int(np.abs(x - y).sum())
 
 
-def _links_outside(crowds: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of the texts outside the group of their crowd's hub, to all of the crowd."""
-    named = _apart(crowds, groups, "node", "hub").withColumnRenamed("apart", "outside")
-    named = named.join(sets.select("node", F.size("bag").alias("size")), "node")
+def _links_outside(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the texts that don't link with the hub of their crowd, to all of the crowd."""
+    inside = links.union(links.select("b", "a")).toDF("node", "hub").withColumn("inside", F.lit(True))
+    named = crowds.join(inside, ["node", "hub"], "left").join(sets.select("node", F.size("bag").alias("size")), "node")
+    named = named.select("hub", "node", "size", (F.col("inside").isNull() & (F.col("node") != F.col("hub"))).alias("outside"))
     tiles = lambda texts, runs: F.greatest(F.ceil(texts / TILE_TEXTS), F.ceil(runs / TILE_RUNS))
     sizes = named.groupBy("hub").agg(
         tiles(F.count_if("outside"), F.sum(F.when(F.col("outside"), F.col("size")))).alias("rows"),
@@ -162,11 +180,11 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             content = [int(mix(mix(x).sum(keepdims=True)).view(np.int64)[0]) if len(x) else None for x in sets]
             prefixes = [rare_prefix(x, classes, percent) if len(x) else None for x in sets]
             spreads = [np.bincount((x & _u64(STRETCHES - 1)).astype(np.int64), minlength=STRETCHES) for x in sets]
-            values = [pa.array(map(len, sets), pa.int64()), pa.array(content, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), *values], names=["id", "row", "size", "node", "prefix", "spread"])
+            values = [pa.array(map(len, sets), pa.int64()), pa.array(content, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32())), pa.array(map(count_runs, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), *values], names=["id", "row", "size", "node", "prefix", "spread", "counts"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketches = stored(texts.mapInArrow(sketch, f"id {id_type}, row long, size long, node long, prefix array<long>, spread array<int>"), "sketches")
+    sketches = stored(texts.mapInArrow(sketch, f"id {id_type}, row long, size long, node long, prefix array<long>, spread array<int>, counts binary"), "sketches")
     nodes = stored(sketches.where("node is not null").dropDuplicates(["node"]), "nodes")
 
     # Runs at which the same texts meet count once; the first of them tells most by its places.
@@ -182,9 +200,9 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hubs = crowded.join(weight, "node").groupBy("token").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     crowds = stored(crowded.join(stored(hubs, "hubs"), "token").select("hub", "node").distinct(), "crowds")
     with_hub = crowds.where("node != hub").select(F.least("node", "hub"), F.greatest("node", "hub"))
-    pairs = stored(pairs.union(with_hub).distinct(), "pairs")
+    pairs = stored(may_overlap(pairs.union(with_hub).distinct(), nodes, percent), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")).distinct()
     wanted = stored(wanted.join(nodes.select("node", "row"), "node"), "wanted")
     of_text = mark_likely(texts, "row", wanted, "near").where("near").join(wanted, "row").dropDuplicates(["row"]).select("node", "text")
 
@@ -194,13 +212,8 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     sets = stored(of_text.mapInArrow(collect, "node long, bag array<long>"), "sets")
 
-    # First each text meets one partner, the same for most of a group. That settles most pairs.
-    both = pairs.union(pairs.select("b", "a"))
-    first = both.groupBy("a").agg(F.min("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(_verified(first, sets, percent), "links")
-    rest = _apart(pairs, _groups(links), "a", "b").where("apart").join(first, ["a", "b"], "left_anti").select("a", "b")
-    links = stored(links.union(_verified(rest, sets, percent)), "links")
-    links = stored(links.union(_links_outside(crowds, _groups(links), sets, percent)), "links")
+    links = stored(_verified(pairs, sets, percent), "links")
+    links = stored(links.union(_links_outside(crowds, links, sets, percent)), "all-links")
     roots = connected_components(links).toDF("node", "root")
     return sketches.join(roots, "node", "left").select("id", "size", F.coalesce("root", "node").alias("label"))
 

@@ -67,6 +67,15 @@ def test_sets_that_overlap_share_a_run_of_their_prefixes():
             assert set(rare_prefix(x, classes).tolist()) & set(rare_prefix(y, classes).tolist())
 
 
+def test_counts_never_tell_more_than_the_difference():
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        both = np.unique(draw.integers(0, 2**63, int(draw.integers(2, 3000))).astype(np.uint64))
+        x, y = both[draw.random(len(both)) < 0.9], both[draw.random(len(both)) < draw.random()]
+        counts = shingle_join.count_runs(x), shingle_join.count_runs(y)
+        assert shingle_join.count_difference(*counts) <= len(np.setxor1d(x, y))
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([("a", "one two three"), ("a", "one two three"), ("b", None)], "doc_id string, text string")
     got = sorted((r.id, r.size, r.label is None) for r in link_similar_texts(docs).collect())
