@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakelens.plans import cars, landing, movies, orders, payroll, payroll_jobs, rides, stocks, weblogs
+from lakelens.plans import cars, driver_shifts, landing, movies, orders, page_paths, payroll, payroll_jobs, rides, staff_history, stocks, weblogs
 from lakelens.streaming import jobs as stream_jobs
 
 from .helpers import as_bag, duck
@@ -63,6 +63,10 @@ CASES = {
     "staff_register": (payroll_jobs.staff_register, payroll.STAFF_REGISTER_SQL),
     "visitor_sessions": (weblogs.visitor_sessions_job, weblogs.VISITOR_SESSIONS_SQL),
     "ride_trips": (rides.ride_trips_job, rides.RIDE_TRIPS_SQL),
+    "department_intake_merge": (staff_history.merge_intake, staff_history.MERGED_MEMBERSHIPS_SQL),
+    "department_turnover": (staff_history.department_turnover_job, staff_history.DEPARTMENT_TURNOVER_SQL),
+    "page_paths": (page_paths.page_paths_job, page_paths.PAGE_PATHS_SQL),
+    "driver_busy_time": (driver_shifts.driver_busy_time_job, driver_shifts.DRIVER_BUSY_TIME_SQL),
     "hires_in_window": (payroll_jobs.hires_in_window, payroll.HIRES_IN_WINDOW_SQL),
     "avg_pay_by_department": (payroll_jobs.avg_pay_by_department, payroll.AVG_PAY_BY_DEPARTMENT_SQL),
     "best_paying_department": (payroll_jobs.best_paying_department, payroll.BEST_PAYING_DEPARTMENT_CHECK_SQL),
