@@ -40,8 +40,8 @@ def scramble(numbers: np.ndarray, size: int, seed: int = SEED) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def number_rows(df: DataFrame, *order: str) -> DataFrame:
-    """Add ``row_number``, gapless from 0 in the given order, without one task for all rows."""
+def number_rows(df: DataFrame, *order: str, name: str = "row_number") -> DataFrame:
+    """Add a column ``name``, gapless from 0 in the given order, without one task for all rows."""
     parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = stored(parts.withColumn("__place", F.monotonically_increasing_id()), "sorted-rows")
     # The id holds the number of the sorted part above its lower 33 bits.
@@ -52,7 +52,7 @@ def number_rows(df: DataFrame, *order: str) -> DataFrame:
         total += count
     offsets = df.sparkSession.createDataFrame(before, "__part long, __before long")
     numbered = parts.withColumn("__part", F.shiftright("__place", 33)).join(F.broadcast(offsets), "__part")
-    return numbered.withColumn("row_number", F.col("__before") + F.col("__place").bitwiseAND(2**33 - 1)).drop("__part", "__before", "__place")
+    return numbered.withColumn(name, F.col("__before") + F.col("__place").bitwiseAND(2**33 - 1)).drop("__part", "__before", "__place")
 
 
 def assign_shards(df: DataFrame, order: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -60,17 +60,17 @@ def assign_shards(df: DataFrame, order: list[str], shards: int = SHARDS, seed: i
 
     ``order`` must tell rows apart, up to rows that are equal in all columns given:
     then the result is the same on every run. Nulls sort first. An empty table
-    stays empty.
+    stays empty. Columns named ``shard`` or ``slot`` are replaced; they may take part in ``order``.
     """
     ship_package(df.sparkSession)
-    numbered = number_rows(df, *order)
+    numbered = number_rows(df, *order, name="__row")
     size = numbered.count()
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(scramble(numbers.to_numpy(), size, seed))
 
-    placed = numbered.withColumn("__place", place("row_number")).drop("row_number")
+    placed = numbered.withColumn("__place", place("__row")).drop("__row")
     return placed.withColumns({"shard": (F.col("__place") % shards).cast("int"), "slot": F.floor(F.col("__place") / shards).cast("long")}).drop("__place")
 
 
