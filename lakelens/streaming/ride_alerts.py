@@ -2,76 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakelens.plans import rides
-from lakelens.session import ship_package
 from lakelens.streaming import sinks
 
 ALERT_SCHEMA = "ride_id long, driver_id long, taxi_id long, start_time timestamp, deadline timestamp"
-# The START that counts (message, driver, taxi, start, arrival), the first END's arrival and whether an alert went
-# out; times in microseconds since 1970.
-RIDE_STATE = "msg_id long, driver_id long, taxi_id long, started long, arrived long, ended long, alerted boolean"
-# Rows may reach the stream this long after others that arrived later.
-LATENESS_DAYS = 3650
-
+# A ride as far as it is known: the START that counts, when its first END arrived and which micro-batch raised its alert.
+RIDE_STATE = """ride_id long, start struct<msg_id: long, driver_id: long, taxi_id: long, start_time: timestamp, arrived: timestamp>,
+    ended timestamp, alerted long"""
 
-def _watch_ride(wait_micros: int):
-    """State function for one ride: remembers its START and END and sets its deadline as a timer."""
 
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        msg_id, driver_id, taxi_id, started, arrived, ended, alerted = state.get if state.exists else (None,) * 6 + (False,)
-        if not state.hasTimedOut:
-            for batch in batches:
-                for row in batch.itertuples(index=False):
-                    if not row.is_start:
-                        ended = row.arrived if ended is None else min(ended, row.arrived)
-                    elif msg_id is None or row.msg_id < msg_id:
-                        msg_id, driver_id, taxi_id, started, arrived = row.msg_id, row.driver_id, row.taxi_id, row.started, row.arrived
-        if msg_id is not None and not alerted:
-            deadline = arrived + wait_micros
-            if ended is None or ended > deadline:
-                if state.hasTimedOut or deadline // 1000 < state.getCurrentWatermarkMs():
-                    alerted = True
-                    alert = (key[0], driver_id, taxi_id, pd.Timestamp(started, unit="us", tz="UTC"), pd.Timestamp(deadline, unit="us", tz="UTC"))
-                    yield pd.DataFrame([alert], columns=["ride_id", "driver_id", "taxi_id", "start_time", "deadline"])
-                else:
-                    state.setTimeoutTimestamp(deadline // 1000)
-        state.update(tuple(None if v is None else int(v) for v in (msg_id, driver_id, taxi_id, started, arrived, ended)) + (alerted,))
+def watch_rides(known: DataFrame, feed: DataFrame) -> DataFrame:
+    """The known rides with what further rows of the feed tell about them, one row per ride."""
+    start = F.struct("msg_id", "driver_id", "taxi_id", "start_time", F.col("received_at").alias("arrived"))
+    new = rides.ride_events(feed).select(
+        "ride_id", F.when(F.col("is_start"), start).alias("start"), F.when(~F.col("is_start"), F.col("received_at")).alias("ended"), F.lit(None).cast("long").alias("alerted")
+    )
+    return known.union(new).groupBy("ride_id").agg(*[F.min(c).alias(c) for c in ("start", "ended", "alerted")])
 
-    return watch
 
+def unfinished_rides_stream(feed: DataFrame, path: str, checkpoint: str, wait: int = 7200, trigger: str | None = None, available_now: bool = True):
+    """Write an alert for each ride without an END event ``wait`` seconds after its START arrived, as Parquet under ``path``.
 
-def unfinished_rides(feed: DataFrame, wait: int = 7200) -> DataFrame:
-    """Rides without an END event ``wait`` seconds after their START arrived, as a stream of alerts.
+    The clock is the latest ``received_at`` of any row read, invalid lines included; the feed
+    should be read in about that order. Of several STARTs the one with the smallest ``msg_id``
+    counts. An END that came before the START finishes the ride, and one after the deadline
+    doesn't take the alert back.
 
-    The clock is the latest ``received_at`` of any row read, invalid lines included, in whole
-    milliseconds; the feed should be read in about that order. Of several STARTs the one with the
-    smallest ``msg_id`` counts. An END that came before the START finishes the ride, and one
-    after the deadline doesn't take the alert back. The state store keeps a small row for each ride,
-    so that events delivered again never raise a second alert.
+    What is known of each ride lies in ``<path>-rides``, so events delivered again never
+    raise a second alert. Every micro-batch reads what the one before it left and writes it anew
+    beside it. One that runs again after a restart replaces its own rides and alerts.
     """
-    ship_package(feed.sparkSession)
-    # Shifting the clock and its delay alike keeps Spark from dropping rows read out of order.
-    lateness = F.expr(f"interval {LATENESS_DAYS} days")
-    clocked = feed.withColumn("received_at", F.col("received_at") + lateness).withWatermark("received_at", f"{LATENESS_DAYS} days")
-    events = rides.ride_events(clocked).select(
-        "ride_id", "msg_id", "is_start", "driver_id", "taxi_id", F.unix_micros("start_time").alias("started"),
-        F.unix_micros(F.col("received_at") - lateness).alias("arrived"), "received_at",
-    )
-    return events.groupBy("ride_id").applyInPandasWithState(
-        _watch_ride(wait * 1_000_000), ALERT_SCHEMA, RIDE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def unfinished_rides_stream(feed: DataFrame, path: str, checkpoint: str, wait: int = 7200, trigger: str | None = None, available_now: bool = True):
-    """Write the alerts to Parquet files under ``path``, each once, also over restarts with the same checkpoint."""
-    return sinks.start(unfinished_rides(feed, wait), "parquet", checkpoint=checkpoint, trigger=trigger, available_now=available_now, path=path)
+    state = f"{path.rstrip('/')}-rides"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, before, now = batch.sparkSession, f"{state}/{(batch_id + 1) % 2}", f"{state}/{batch_id % 2}"
+        clock = batch.agg(F.max("received_at").alias("clock"))
+        known = spark.createDataFrame([], RIDE_STATE)
+        if batch_id:
+            clock = clock.union(spark.read.parquet(f"{before}/clock")).agg(F.max("clock").alias("clock"))
+            known = spark.read.schema(RIDE_STATE).parquet(f"{before}/rides")
+        clock.write.mode("overwrite").parquet(f"{now}/clock")
+        deadline = F.col("start.arrived") + F.make_interval(secs=F.lit(wait))
+        due = (deadline < F.col("clock")) & (F.col("ended").isNull() | (F.col("ended") > deadline))
+        seen = watch_rides(known, batch).join(F.broadcast(spark.read.parquet(f"{now}/clock")))
+        seen = seen.withColumn("alerted", F.coalesce("alerted", F.when(due, F.lit(batch_id)))).drop("clock")
+        seen.write.mode("overwrite").parquet(f"{now}/rides")
+        alerts = spark.read.schema(RIDE_STATE).parquet(f"{now}/rides").where(F.col("alerted") == batch_id)
+        sinks.write_batch(alerts.select("ride_id", "start.driver_id", "start.taxi_id", "start.start_time", deadline.alias("deadline")), batch_id, path)
+
+    return sinks.for_each_batch(feed, run, checkpoint, trigger=trigger, available_now=available_now)
 
 
 # ---- the alerts restated in plain SQL over a ``ride_feed`` view, for checking ----

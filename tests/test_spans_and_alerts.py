@@ -137,3 +137,14 @@ def test_alerts_come_while_the_feed_runs_and_only_once(spark):
         seen.append(sorted((r.ride_id, r.driver_id, int((r.deadline.replace(tzinfo=None) - base).total_seconds())) for r in alerts))
     # Ride 1 is due at 100, ride 3 at 103: the END of ride 3 came a second too late. Ride 5 is due at the last row's moment, not before it.
     assert seen == [[], [(1, 11, 100)], [(1, 11, 100), (3, 13, 103)]]
+
+
+def test_a_ride_is_late_within_the_millisecond_after_its_deadline(spark):
+    base = dt.datetime(2024, 1, 1, 10)
+    line = "1,START,2024-01-01 10:00:00,2024-01-01 10:07:00,1.5,2,3,4,2,900,11"
+    rows = [(1, base, line), (2, base + dt.timedelta(seconds=100, microseconds=400), "broken")]  # made up for the test
+    feed = spark.createDataFrame(rows, "msg_id long, received_at timestamp, line string")
+    folder, out, checkpoint = (shared_dir(spark, "alerts_test") for _ in range(3))
+    feed.coalesce(1).write.parquet(folder)
+    ride_alerts.unfinished_rides_stream(sources.watch_parquet(spark, folder, feed.schema), out, checkpoint, wait=100).awaitTermination()
+    assert [r.ride_id for r in spark.read.schema(ride_alerts.ALERT_SCHEMA).parquet(out).collect()] == [1]
