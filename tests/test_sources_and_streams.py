@@ -146,6 +146,15 @@ def test_counts_to_text_replay_overwrites_batch_folder(spark, scratch_dir):
     assert len([d for d in os.listdir(out) if d.startswith("batch=")]) == 4
 
 
+def test_new_text_folders_hold_their_lines_and_nothing_else(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "text")
+    counts = spark.range(60).select(F.floor(F.col("id") / 3).alias("batch"), F.col("id").alias("driver_id"), F.lit(2).alias("events"))
+    line = F.format_string("(%d,%d)", F.col("driver_id"), F.col("events"))
+    sinks.write_text_groups(counts, out, "batch", line, replace_groups=False)
+    assert sorted(map(tuple, jobs.read_count_lines(spark, out).collect())) == [(i // 3, i, 2) for i in range(60)]
+    assert [os.listdir(f"{out}/batch={i}") for i in range(20)] == [["part-00000.txt"]] * 20
+
+
 def test_publish_rows_delivers_every_message(spark, scratch_dir):
     df = spark.range(0, 50).select(F.format_string("m%d", "id").alias("message")).repartition(3)
     root = os.path.join(scratch_dir, "topic")
