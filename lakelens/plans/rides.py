@@ -381,26 +381,32 @@ SELECT count(*) AS rides_seen, count(*) FILTER (WHERE ride_id % 2 = 0) AS even_r
 RANGE_SUM_SQL = "SELECT (sum(i))::BIGINT AS total FROM range(1, (SELECT count(*) FROM ride_feed) + 1) t(i)"
 
 
-def publish_feed(feed: DataFrame, max_count: int = -1, partitions: int = 8) -> DataFrame:
+LINES_PER_PARTITION = 1_000_000  # of a topic; one task sorts them
+
+
+def publish_feed(feed: DataFrame, max_count: int = -1, partitions: int | None = None) -> DataFrame:
     """Ride lines shaped as topic records (long key, text value), first ``max_count`` by msg_id.
 
     ``max_count`` = -1 publishes every line, 0 is rejected before anything is
     written. Each record names its topic partition from its key and rows are
     sorted by msg_id within each partition, so message order holds per
-    partition without funnelling the feed through one task.
+    partition without funnelling the feed through one task. By default the topic has
+    eight partitions, or as many as it takes for about a million lines in each.
     """
     if max_count == 0:
         raise ValueError("max_count must be -1 (all lines) or positive")
     rows = feed.select("msg_id", "send_nanos", "line")
     if max_count > 0:
         rows = rows.orderBy("msg_id").limit(max_count)
+    if partitions is None:
+        partitions = max(8, -(-(max_count if max_count > 0 else feed.count()) // LINES_PER_PARTITION))
     records = rows.select(
         "msg_id",
         F.col("send_nanos").alias("key"),
         F.col("line").alias("value"),
         F.pmod(F.xxhash64(F.col("send_nanos")), F.lit(partitions)).cast("int").alias("partition"),
     )
-    return records.repartition(partitions, "partition").sortWithinPartitions("partition", "msg_id")
+    return records.repartitionById(partitions, "partition").sortWithinPartitions("partition", "msg_id")
 
 
 def ride_feed_publish(

@@ -159,3 +159,11 @@ def test_partition_profile_counts_every_row(feed):
 def test_range_total(spark):
     assert rides.range_total(spark, 1, 1_000_000).first()["total"] == 500_000_500_000
     assert rides.range_total(spark, 5, 4).first()["total"] == 0
+
+
+def test_a_long_feed_is_published_to_more_topic_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rides, "LINES_PER_PARTITION", 50)
+    feed = spark.range(1000).selectExpr("id as msg_id", "id * 7 as send_nanos", "string(id) as line")
+    parts = [[r.msg_id for r in p] for p in rides.publish_feed(feed).rdd.glom().collect()]
+    assert sorted(sum(parts, [])) == list(range(1000)) and all(p == sorted(p) for p in parts)
+    assert len(parts) == 20 and max(map(len, parts)) < 100
