@@ -38,6 +38,7 @@ ERROR_AGENT = "error"
 ERROR_STATUS = 0
 # URL given to a parsed line whose request has no usable URL.
 MISSING_URL = "[error]"
+PART_MOMENTS = 120  # window ends that are ranked together
 
 
 def _split_groups(line: Column) -> Column:
@@ -224,6 +225,24 @@ def _changes(hits: DataFrame, window_seconds: int, block_seconds: int) -> DataFr
     return points.groupBy("uid", "blk", "at").agg(F.sum("d").alias("d"))
 
 
+def _without_hopeless(stretches: DataFrame, k: int) -> DataFrame:
+    """Cut stretches at every ``PART_MOMENTS`` moments and drop those that ``k`` URLs surpass throughout such a part.
+
+    A URL that is in the window during the whole part never falls below its least hits there.
+    """
+    part, size = F.col("part"), F.lit(PART_MOMENTS)
+    parts = F.explode(F.sequence(F.floor(F.col("n") / size), F.floor(F.col("stop") / size))).alias("part")
+    pieces = stretches.select("*", parts).select(
+        "uid", "blk", "part", "hits", F.greatest("n", part * size).alias("n"), F.least("stop", part * size + size - 1).alias("stop")
+    )
+    steady = pieces.groupBy("blk", "part", "uid").agg(F.sum(F.col("stop") - F.col("n") + 1).alias("held"), F.min("hits").alias("least"))
+    place = F.row_number().over(Window.partitionBy("blk", "part").orderBy(F.col("least").desc(), "uid"))
+    bar = steady.where(F.col("held") == size).withColumn("place", place).where(F.col("place") == k)
+    bar = bar.select("blk", "part", "least", F.col("uid").alias("last_uid"))
+    reaches = (F.col("hits") > F.col("least")) | ((F.col("hits") == F.col("least")) & (F.col("uid") <= F.col("last_uid")))
+    return pieces.join(bar, ["blk", "part"], "left").where(F.col("least").isNull() | reaches).drop("least", "last_uid")
+
+
 def top_urls_per_window(
     per_second: DataFrame, window_seconds: int = 300, k: int = 10, block_seconds: int = 3600
 ) -> DataFrame:
@@ -238,7 +257,9 @@ def top_urls_per_window(
     2. the moments at which anything changes are numbered within each time block,
        of which there are at most ``block_seconds``;
     3. a running sum per URL and block gives its hits from one of its changes to the
-       next, as a range of moments. Blocks keep a busy URL spread over many tasks.
+       next, as a range of moments. Blocks keep a busy URL spread over many tasks;
+    4. ranges that can't be among the best are dropped before the others are written out
+       moment by moment, which happens where they are ranked.
     """
     if window_seconds >= block_seconds:
         raise ValueError("block_seconds must exceed window_seconds")
@@ -250,9 +271,9 @@ def top_urls_per_window(
     moments = changes.select("blk", "at").distinct().select(
         "blk",
         "at",
-        F.row_number().over(in_block).alias("n"),
+        (F.row_number().over(in_block) - 1).cast("long").alias("n"),
         F.coalesce(F.lead("at").over(in_block), (F.col("blk") + 1) * block_seconds).alias("until"),
-        F.count(F.lit(1)).over(Window.partitionBy("blk")).alias("last"),
+        (F.count(F.lit(1)).over(Window.partitionBy("blk")) - 1).alias("last"),
     )
     along = Window.partitionBy("uid", "blk").orderBy("n")
     stretches = changes.join(moments, ["blk", "at"]).select(
@@ -262,11 +283,13 @@ def top_urls_per_window(
         F.coalesce(F.lead("n").over(along) - 1, "last").alias("stop"),
         F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
     )
-    hits = stretches.where(F.col("hits") > 0).select("uid", "blk", "hits", F.explode(F.sequence("n", "stop")).alias("n"))
-    best = F.row_number().over(Window.partitionBy("blk", "n").orderBy(F.col("hits").desc(), "uid"))
-    ranked = hits.withColumn("rank", best).where(F.col("rank") <= k).join(moments, ["blk", "n"]).join(url_ids, "uid")
+    partitions = int(per_second.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rivals = _without_hopeless(stretches.where(F.col("hits") > 0), k).repartition(partitions, "blk", "part")
+    hits = rivals.select("uid", "blk", "part", "hits", F.explode(F.sequence("n", "stop")).alias("n"))
+    best = F.row_number().over(Window.partitionBy("blk", "part", "n").orderBy(F.col("hits").desc(), "uid"))
+    ranked = hits.withColumn("rank", best).where(F.col("rank") <= k).drop("part").join(moments, ["blk", "n"]).join(url_ids, "uid")
     # The rows written out outnumber those read here by far, which adaptive execution can't foresee.
-    ranked = ranked.repartition(int(per_second.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranked = ranked.repartition(partitions)
     ends = ranked.select("url", "hits", "rank", F.explode(F.sequence("at", F.col("until") - 1)).alias("end"))
     return ends.select(F.timestamp_seconds("end").alias("window_end"), "url", "hits", F.col("rank").cast("int").alias("rank"))
 

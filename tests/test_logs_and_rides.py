@@ -90,6 +90,20 @@ def test_sliding_top_urls_matches_brute_force(spark):
         assert got == want
 
 
+def test_top_urls_rank_only_those_that_can_be_among_the_best(spark):
+    """Three URLs hit every second, or every other, leave no place for the hundreds hit once; results stay those of brute force."""
+    steady = [(s, u) for s in range(900) for u in ("/a", "/b", "/c") if u != "/c" or s % 2]
+    events = steady + [(s, f"/once/{s}") for s in range(900)] + [(s, "/burst") for s in range(700, 720) for _ in range(20)]
+    hits = spark.createDataFrame([(s, u, n) for (s, u), n in Counter(events).items()], "sec long, url string, c long")
+    got = {(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.url): (r.hits, r.rank) for r in weblogs.top_urls_per_window(hits, k=3).collect()}
+    assert got == _brute_force_top_urls(events, k=3)
+
+    # In the window throughout three parts: URLs 0 to 9 twice, 10 to 99 once.
+    ranges = spark.range(100).selectExpr("id AS uid", "0L AS blk", "0L AS n", f"{3 * weblogs.PART_MOMENTS - 1}L AS stop", "IF(id < 10, 2L, 1L) AS hits")
+    kept = weblogs._without_hopeless(ranges, 12).groupBy("part").agg(F.collect_set("uid").alias("uids")).collect()
+    assert {r.part: sorted(r.uids) for r in kept} == {part: list(range(12)) for part in range(3)}
+
+
 # Made-up ride lines: one valid START, one END, and a spread of broken ones.
 RIDE_LINES = [
     (1, "41,START,2024-01-05 10:00:00,1970-01-01 00:00:00,-73.99,40.75,-73.97,40.78,2,900,17"),
