@@ -31,7 +31,7 @@ from lakelens.tables import read_table
 
 RUN_WORDS = 4
 PERCENT = 85
-COUNTER_BITS = 20  # runs are counted in so many counters, whatever the size of the corpus
+COUNTER_BITS = 24  # with fewer counters, common runs of a large corpus look as rare as all others
 STRETCHES = 32
 FEW = 32  # texts that meet at a run up to which pairs are listed
 TILE_TEXTS, TILE_RUNS = 1024, 1 << 18  # about what one side of a tile holds, or one longer text
@@ -51,39 +51,41 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def run_classes(texts: DataFrame) -> np.ndarray:
-    """For each counter, how many texts hold its runs, as a power of two; over all texts."""
-    piece = 1 << (COUNTER_BITS // 2)
+    """For each counter, in how many texts its runs occur, as a power of two; over all texts.
 
-    def send(counts: np.ndarray, pieces: np.ndarray) -> pa.RecordBatch:
-        values = pa.array(list(counts.reshape(-1, piece)[pieces]), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(pieces, pa.int64()), values], names=["piece", "counts"])
+    Tasks leave out what they counted once. That keeps their messages in proportion to
+    the texts, and runs that occur here and there from hiding which are common.
+    """
+    piece = 1 << (COUNTER_BITS // 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
         for _, runs in _all_runs(batches):
-            counts += np.bincount((np.concatenate(runs) >> _u64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
-        yield send(counts, np.flatnonzero(counts.reshape(-1, piece).any(axis=1)))
+            np.add.at(counts, (np.concatenate(runs) >> _u64(64 - COUNTER_BITS)).astype(np.int64), 1)
+        found = np.flatnonzero(counts > 1)
+        pieces, starts = np.unique(found // piece, return_index=True)
+        offsets = pa.array(np.append(starts, len(found)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (found % piece, counts[found])]
+        yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int64()), *lists], names=["piece", "places", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at, counts in zip(batch.column("piece").to_pylist(), batch.column("counts"), strict=True):
-                sums[at] = sums.get(at, 0) + counts.values.to_numpy()
-        counts = np.zeros((1 << COUNTER_BITS) // piece * piece, dtype=np.int64).reshape(-1, piece)
-        for at, total in sums.items():
-            counts[at] = total
-        yield send(counts, np.array(sorted(sums), dtype=np.int64))
+            for at, places, counts in zip(batch.column("piece").to_pylist(), batch.column("places"), batch.column("counts"), strict=True):
+                sums.setdefault(at, np.zeros(piece, dtype=np.int64))[places.values.to_numpy()] += counts.values.to_numpy()
+        classes = [np.log2(np.maximum(x, 1)).astype(np.uint8).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(classes, pa.binary())], names=["piece", "classes"])
 
-    schema = "piece long, counts array<long>"
-    total = np.zeros((1 << (COUNTER_BITS - COUNTER_BITS // 2), piece), dtype=np.int64)
-    for at, counts in texts.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect():
-        total[at] = counts
-    return np.minimum(np.log2(np.maximum(total.ravel(), 1)), 31).astype(np.uint64)
+    counted = texts.select("text").mapInArrow(count, "piece long, places array<int>, counts array<int>")
+    total = np.zeros(((1 << COUNTER_BITS) // piece, piece), dtype=np.uint8)
+    for at, classes in counted.repartition("piece").mapInArrow(add, "piece long, classes binary").collect():
+        total[at] = np.frombuffer(classes, dtype=np.uint8)
+    return np.minimum(total.ravel(), 31)
 
 
 def rare_prefix(runs: np.ndarray, classes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The first runs of a set, rarest first, of which every set that overlaps enough shares one."""
-    order = (classes[(runs >> _u64(64 - COUNTER_BITS)).astype(np.int64)] << _u64(58)) | (runs >> _u64(6))
+    order = (classes[(runs >> _u64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << _u64(58)) | (runs >> _u64(6))
     return np.sort(order)[: len(runs) - -(-len(runs) * percent // 100) + 1].view(np.int64)
 
 

@@ -67,6 +67,16 @@ def test_sets_that_overlap_share_a_run_of_their_prefixes():
             assert set(rare_prefix(x, classes).tolist()) & set(rare_prefix(y, classes).tolist())
 
 
+def test_common_runs_stand_out_among_millions_of_others(spark):
+    """Three million runs that occur once, and one text of a single run that occurs 40 times."""
+    words = "array_join(transform(sequence(id * 100000, id * 100000 + 99999), x -> hex(x)), ' ')"
+    texts = spark.range(70).selectExpr(f"IF(id < 30, {words}, 'all rights are reserved') AS text").coalesce(2)
+    classes = shingle_join.run_classes(texts)
+    common = shingle_join.text_runs(np.frombuffer(b"all rights are reserved", dtype=np.uint8))[0]
+    assert classes[int(common) >> (64 - shingle_join.COUNTER_BITS)] == 5
+    assert np.mean(classes > 0) < 0.05
+
+
 def test_counts_never_tell_more_than_the_difference():
     draw = np.random.default_rng(3)
     for _ in range(200):
