@@ -130,6 +130,20 @@ def test_bounded_replay_caps_batches(spark, odd_dir, scratch_dir):
     assert sum(r["rows"] for r in rows) == feed.count()
 
 
+def test_a_long_backlog_is_shared_by_several_streams(spark, scratch_dir):
+    rows = spark.range(1000).selectExpr("id AS msg_id", "CAST(id AS string) AS line")
+    folders = jobs.stage_backlogs(rows, os.path.join(scratch_dir, "backlogs"), 100, 3)
+    parts = [spark.read.parquet(f) for f in folders]
+    assert len(parts) == 3 and all(300 <= p.count() <= 370 for p in parts)
+    assert sorted(r.msg_id for p in parts for r in p.collect()) == list(range(1000))
+    assert jobs.stage_backlogs(rows.limit(0), os.path.join(scratch_dir, "none"), 100, 3) == []
+
+    rows.write.parquet(os.path.join(scratch_dir, "tables", "ride_feed.parquet"))
+    log = jobs.ride_bounded_intake(spark, os.path.join(scratch_dir, "tables"), max_rows=100, streams=3).collect()
+    assert sorted(r.batch_id for r in log) == list(range(len(log)))
+    assert sum(r.rows for r in log) == 1000 and all(1 <= r.rows <= 100 for r in log)
+
+
 def test_counts_to_text_replay_overwrites_batch_folder(spark, scratch_dir):
     base = dt.datetime(2024, 1, 5, 10, 0, 0)
     line = "41,START,2024-01-05 10:00:00,1970-01-01 00:00:00,-73.99,40.75,-73.97,40.78,2,900,{d}"
